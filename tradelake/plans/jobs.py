@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tradelake.operators.cleaning import apply_rule
 from tradelake.operators.incremental import new_keys_delta, order_date_mark, rows_from_mark
-from tradelake.operators.relational import dedupe_by_key, require_keys
+from tradelake.operators.relational import dedupe_by_key, new_records, require_keys
 from tradelake.plans.lake import SILVER_ENTITIES, Lake
 from tradelake.plans.reports import GOLD_REPORTS, gold_reports
 from tradelake.schemas import ENTITY_KEYS, SILVER_RULES
@@ -204,3 +204,54 @@ def nightly_refresh(
     incremental_load(spark, lake, customers, products, items)
     build_silver(spark, lake)
     return publish_gold(spark, lake, targets)
+
+
+# ----------------------------------------------------------- day-by-day replay
+
+
+def replay_by_day(spark: SparkSession, lake: Lake, decoded: DataFrame, day_column: str = "delivery_day") -> DataFrame:
+    """Feed streamed items through the date-mark load one delivery day at a time.
+
+    For each day, oldest first, the mark is the latest stored order date;
+    that day's items whose id is not stored yet and whose date is on or
+    after the mark (or null) are appended to bronze before the next day.
+
+    The new-id check against the original store is done once for all days
+    (one anti-join, staged); each day then only checks the ids appended on
+    earlier days, which is the small replayed set.  The loop runs once per
+    calendar day, so its length is the replayed span, not the data volume.
+    Returns every appended row with its delivery day.
+    """
+    key = "order_item_id"
+    store = lake.bronze("order_items")
+    stored = parquet_scan(spark, store)
+    candidates_path = lake.staging("replay_candidates")
+    parquet_overwrite(new_records(require_keys(decoded, [key]), stored, [key]), candidates_path)
+    candidates = parquet_scan(spark, candidates_path)
+    days = [r[day_column] for r in candidates.select(day_column).distinct().orderBy(day_column).collect()]
+    mark = order_date_mark(stored)
+    appended_root = lake.staging("replay_appended")
+    for day in days:
+        todays = candidates.filter(F.col(day_column) == F.lit(day))
+        if mark is not None:
+            todays = todays.filter(F.col("order_date").isNull() | (F.col("order_date") >= F.lit(mark)))
+        if day != days[0]:
+            todays = new_records(todays, parquet_scan(spark, appended_root), [key])
+        delta_path = f"{appended_root}/{day_column}={day.isoformat()}"
+        parquet_overwrite(dedupe_by_key(todays.drop(day_column), [key]), delta_path)
+        delta = parquet_scan(spark, delta_path)
+        if delta.isEmpty():
+            continue
+        conform(delta, stored.schema).write.mode("append").parquet(store)
+        latest = delta.agg(F.max("order_date")).first()[0]
+        if latest is not None and (mark is None or latest > mark):
+            mark = latest
+    return spark.read.parquet(appended_root).select(*decoded.columns)
+
+
+# -------------------------------------------------------------- landing zone
+
+
+def full_load_from_landing(spark: SparkSession, dimensions: Mapping[str, DataFrame], landing: DataFrame, lake: Lake) -> DataFrame:
+    """Full load whose bronze order items are the committed rows of the stream's landing folder."""
+    return full_load(spark, {**dimensions, "order_items": landing}, lake)

@@ -34,7 +34,7 @@ from tradelake.plans.lake import SOURCE_ENTITIES, Lake
 from tradelake.plans.views import sql_over_views
 from tradelake.plans.reports import GOLD_REPORTS, commission_by_product, daily_sales, gold_reports
 from tradelake.schemas import LOAD_KEYS, REQUIRED_COLUMNS
-from tradelake.session import checkpoint_root, run_folder
+from tradelake.session import run_folder
 from tradelake.sinks.files import parquet_overwrite
 from tradelake.sources.catalog import catalog_scan
 from tradelake.sources.files import parquet_scan, read_table
@@ -61,10 +61,10 @@ def decoded_messages(spark: SparkSession, tables_dir: str, keep: tuple[str, ...]
 
 
 def report_targets(spark: SparkSession, lake: Lake, external: bool = False) -> jobs.ReportTargets:
-    """Catalog targets of the five reports: database ``gold`` kept under the checkpoint root."""
+    """Catalog targets of the five reports: database ``gold``, created inside the lake when missing."""
     return jobs.ReportTargets(
         database="gold",
-        database_location=f"{checkpoint_root(spark)}/tradelake-warehouse/gold.db",
+        database_location=f"{lake.root}/warehouse/gold.db",
         locations={r: lake.gold(r) for r in GOLD_REPORTS} if external else None,
     )
 
