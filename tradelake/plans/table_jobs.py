@@ -31,8 +31,9 @@ from tradelake.operators.incremental import (
 from tradelake.operators.relational import new_records, preview
 from tradelake.plans import jobs
 from tradelake.plans.lake import SOURCE_ENTITIES, Lake
-from tradelake.plans.views import sql_over_views
+from tradelake.plans.oracle_sql import silver_date_sql
 from tradelake.plans.reports import GOLD_REPORTS, commission_by_product, daily_sales, gold_reports
+from tradelake.plans.views import sql_over_views
 from tradelake.schemas import LOAD_KEYS, REQUIRED_COLUMNS
 from tradelake.session import run_folder
 from tradelake.sinks.files import parquet_overwrite
@@ -294,3 +295,63 @@ def run_silver_users_from_store(spark: SparkSession, tables_dir: str) -> DataFra
     parquet_overwrite(read_table(spark, tables_dir, "user_accounts"), lake.bronze("users"))
     parquet_overwrite(clean_user_accounts(parquet_scan(spark, lake.bronze("users"))), lake.silver("users"))
     return parquet_scan(spark, lake.silver("users"))
+
+
+# ------------------------------------------- DuckDB restatements for tests
+
+_KEYED = (("order_items", "order_item_id"), ("customers", "customer_id"), ("products", "product_id"), ("sellers", "seller_id"))
+
+DUPLICATE_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value,
+       CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT t) AS BIGINT) AS versions
+FROM {t} AS t WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) >= 2"""
+    for t, k in _KEYED
+)
+
+ORPHAN_ITEM_AUDIT_SQL = """
+SELECT order_item_id, product_id, customer_id,
+       product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL) AS missing_product,
+       customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) AS missing_customer
+FROM order_items
+WHERE (product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL))
+   OR (customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL))
+"""
+
+
+def _date_audit_sql(table: str, column: str) -> str:
+    blank = f"({column} IS NOT NULL AND trim({column}, ' ') = '')"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(count(*) AS BIGINT) AS total,
+       CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS nulls,
+       CAST(count(*) FILTER (WHERE {blank}) AS BIGINT) AS blank,
+       CAST(count(*) FILTER (WHERE {column} IS NOT NULL AND NOT {blank} AND ({silver_date_sql(column)}) IS NULL) AS BIGINT) AS invalid
+FROM {table}"""
+
+
+UNPARSEABLE_DATE_AUDIT_SQL = "\nUNION ALL\n".join(
+    _date_audit_sql(t, c)
+    for t, c in (
+        ("order_items", "order_date"),
+        ("order_items", "estimated_delivery_start"),
+        ("order_items", "estimated_delivery_end"),
+        ("customers", "dob"),
+        ("customers", "registration_date"),
+    )
+)
+
+ORDER_ITEMS_HIGH_WATER_MARK_SQL = f"SELECT max({silver_date_sql('order_date')}) AS max_order_date FROM order_items"
+
+NEW_CUSTOMER_KEYS_SQL = """
+SELECT f.* FROM customer_feed f
+WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = f.customer_id)
+"""
+
+APPEND_NEW_CUSTOMERS_KEYS_SQL = """
+SELECT DISTINCT f.customer_id FROM customer_feed f
+WHERE f.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = f.customer_id)
+"""
+
+LOAD_ROW_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST([] AS VARCHAR[]) AS missing_columns, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {k} IS NULL) AS BIGINT) AS null_keys FROM {t}"""
+    for t, k in (("order_items", "order_id"), ("customers", "customer_id"), ("products", "product_id"), ("sellers", "seller_id"))
+)
