@@ -39,7 +39,7 @@ from tradelake.session import run_folder
 from tradelake.sinks.files import parquet_overwrite
 from tradelake.sources.catalog import catalog_scan
 from tradelake.sources.files import parquet_scan, read_table
-from tradelake.streaming.decode import decode_order_items
+from tradelake.streaming.decode import decode_order_items, decoded_messages_sql
 from tradelake.sinks.topic import TopicFolder
 from tradelake.streaming.ingest import topic_batch
 
@@ -355,3 +355,40 @@ LOAD_ROW_CHECK_SQL = "\nUNION ALL\n".join(
        CAST(count(*) FILTER (WHERE {k} IS NULL) AS BIGINT) AS null_keys FROM {t}"""
     for t, k in (("order_items", "order_id"), ("customers", "customer_id"), ("products", "product_id"), ("sellers", "seller_id"))
 )
+
+_DECODED = decoded_messages_sql()
+_MARK = f"(SELECT max({silver_date_sql('order_date')}) FROM order_items)"
+
+ITEMS_AFTER_MARK_SQL = f"SELECT * FROM ({_DECODED}) WHERE {_MARK} IS NULL OR order_date > {_MARK}"
+
+ITEMS_FROM_MARK_SQL = f"SELECT * FROM ({_DECODED}) WHERE {_MARK} IS NULL OR order_date >= {_MARK}"
+
+ITEMS_FROM_MARK_NEW_KEYS_SQL = f"""
+SELECT * FROM ({_DECODED}) d
+WHERE ({_MARK} IS NULL OR d.order_date IS NULL OR d.order_date >= {_MARK})
+  AND NOT EXISTS (SELECT 1 FROM order_items s WHERE s.order_item_id = d.order_item_id)
+"""
+
+LATE_ITEMS_SKIPPED_BY_MARK_SQL = f"""
+SELECT DISTINCT d.order_item_id, d.order_date FROM ({_DECODED}) d
+WHERE d.order_item_id IS NOT NULL AND d.order_date IS NOT NULL AND d.order_date < {_MARK}
+  AND NOT EXISTS (SELECT 1 FROM order_items s WHERE s.order_item_id = d.order_item_id)
+"""
+
+STREAM_STATUS_CHANGES_SQL = f"""
+WITH d AS ({decoded_messages_sql(('timestamp', 'partition', 'offset'))}),
+latest AS (
+  SELECT order_item_id, item_status AS stream_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM d WHERE order_item_id IS NOT NULL)
+  WHERE rn = 1
+),
+stored AS (
+  SELECT order_item_id,
+         coalesce(list_sort(list(DISTINCT item_status) FILTER (WHERE item_status IS NOT NULL)), []) AS stored_statuses
+  FROM order_items WHERE order_item_id IS NOT NULL GROUP BY order_item_id
+)
+SELECT l.order_item_id, s.stored_statuses, l.stream_status
+FROM latest l JOIN stored s ON l.order_item_id = s.order_item_id
+WHERE l.stream_status IS NOT NULL AND NOT list_contains(s.stored_statuses, l.stream_status)
+"""

@@ -151,3 +151,45 @@ def bad_messages(messages: DataFrame) -> DataFrame:
 def good_messages(messages: DataFrame) -> DataFrame:
     """Messages that decode into a usable order item, in their original envelope."""
     return with_quarantine_reason(messages).filter(F.col("reason").isNull()).drop("reason")
+
+
+# ------------------------------------------------ DuckDB restatement for tests
+
+_DUCK_KINDS = {
+    "bigint": ("BIGINT", "UBIGINT"),
+    "int": ("BIGINT", "UBIGINT"),
+    "double": ("BIGINT", "UBIGINT", "DOUBLE"),
+    "boolean": ("BOOLEAN",),
+    "string": ("VARCHAR",),
+}
+_DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "boolean": "BOOLEAN", "string": "VARCHAR"}
+
+
+def _duck_field(name: str, data_type) -> str:
+    kind = _sql_type(data_type)
+    kinds = ", ".join(f"'{k}'" for k in _DUCK_KINDS[kind])
+    path = f"'$.{name}'"
+    extract = f"json_extract_string(j, {path})" if kind == "string" else f"json_extract(j, {path})"
+    value = f"CASE WHEN json_type(j, {path}) IN ({kinds}) THEN TRY_CAST({extract} AS {_DUCK_TYPES[kind]}) END"
+    if name == "order_date":
+        value = (
+            f"CASE WHEN length({value}) = 10 AND regexp_full_match({value}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST({value} AS DATE) END"
+        )
+    return f"{value} AS {name}"
+
+
+def decoded_messages_sql(keep: tuple[str, ...] = ()) -> str:
+    """DuckDB statement decoding ``item_messages`` row by row, as :func:`decode_order_items` does."""
+    carried = "".join(f", \"{c}\"" for c in keep)
+    fields = ",\n  ".join(_duck_field(n, t) for n, t in ORDER_ITEM_FIELDS)
+    return f"""
+SELECT
+  {fields}{carried}
+FROM (
+  SELECT *, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j
+  FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j0 FROM item_messages)
+)"""
+
+
+DECODED_MESSAGES_SQL = decoded_messages_sql()
