@@ -61,6 +61,18 @@ def decoded_messages(spark: SparkSession, tables_dir: str, keep: tuple[str, ...]
     return decode_order_items(topic_batch(spark, topic_of(tables_dir)), keep)
 
 
+def staged_messages(spark: SparkSession, tables_dir: str, lake: Lake, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The topic decoded once into the lake's staging area.
+
+    Jobs that filter, join and deduplicate decoded items read this copy, so
+    each payload is parsed exactly once however the optimizer places the
+    filters (as the landing folder does for the stream ingest).
+    """
+    path = lake.staging("decoded_messages")
+    parquet_overwrite(decoded_messages(spark, tables_dir, keep), path)
+    return parquet_scan(spark, path)
+
+
 def report_targets(spark: SparkSession, lake: Lake, external: bool = False) -> jobs.ReportTargets:
     """Catalog targets of the five reports: database ``gold``, created inside the lake when missing."""
     return jobs.ReportTargets(
@@ -181,9 +193,11 @@ def run_upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_upsert_order_items_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = _lake(spark, "order_items")
     stored = read_table(spark, tables_dir, "order_items")
-    decoded = decoded_messages(spark, tables_dir, keep=("timestamp", "partition", "offset"))
-    return _merged(spark, "order_items", upsert_items(stored, decoded))
+    decoded = staged_messages(spark, tables_dir, lake, keep=("timestamp", "partition", "offset"))
+    parquet_overwrite(upsert_items(stored, decoded), lake.output("order_items"))
+    return parquet_scan(spark, lake.output("order_items"))
 
 
 def _bronze_of(spark: SparkSession, tables_dir: str, name: str, entities: tuple[str, ...]) -> Lake:
@@ -218,7 +232,7 @@ def run_build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_incremental_load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _bronze_of(spark, tables_dir, "incremental_load", ("customers", "order_items", "products"))
     feeds = _read(spark, tables_dir, "customer_feed", "product_feed")
-    return jobs.incremental_load(spark, lake, *feeds, decoded_messages(spark, tables_dir))
+    return jobs.incremental_load(spark, lake, *feeds, staged_messages(spark, tables_dir, lake))
 
 
 def run_publish_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +245,7 @@ def run_nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _bronze_of(spark, tables_dir, "nightly_refresh", ("customers", "order_items", "products", "sellers"))
     feeds = _read(spark, tables_dir, "customer_feed", "product_feed")
     return jobs.nightly_refresh(
-        spark, lake, *feeds, decoded_messages(spark, tables_dir), report_targets(spark, lake)
+        spark, lake, *feeds, staged_messages(spark, tables_dir, lake), report_targets(spark, lake)
     )
 
 

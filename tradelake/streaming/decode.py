@@ -16,42 +16,33 @@ from tradelake.schemas import ORDER_ITEM_FIELDS
 ENVELOPE = ("key", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-_PAYLOAD = "__payload"
-
-
-def _node(name: str) -> str:
-    return f"__node_{name}"
-
-
-def _kind(name: str) -> str:
-    return f"__kind_{name}"
+def _sql_type(data_type) -> str:
+    return data_type.simpleString()
 
 
-def _staged(messages: DataFrame, carry: list[str]) -> DataFrame:
-    """Parse each payload once, then split it into one VARIANT node and one JSON kind per field.
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``body(v)`` with ``v`` computed once.
 
-    The stages are separate projections that Spark keeps apart (each parsed
-    value feeds many expressions), so the payload is parsed once per row and
-    every generated method stays small enough for whole-stage code generation.
+    A one-element ``transform`` binds the value to a lambda variable, so an
+    expensive expression (a JSON parse) is not repeated wherever ``body``
+    uses it, not even after the optimizer inlines the expression into a
+    pushed-down filter on one of the decoded columns.
     """
-    parsed = messages.select(*carry, parse_payload("value").alias(_PAYLOAD))
-    nodes = parsed.select(
-        *carry, *[field_node(F.col(_PAYLOAD), n).alias(_node(n)) for n, _ in ORDER_ITEM_FIELDS], _PAYLOAD
-    )
-    return nodes.select(
-        "*", *[field_kind(F.col(_node(n))).alias(_kind(n)) for n, _ in ORDER_ITEM_FIELDS]
-    )
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _typed(name: str, data_type) -> Column:
-    value = F.when(
-        kind_accepted(F.col(_kind(name)), data_type), F.try_variant_get(F.col(_node(name)), "$", _sql_type(data_type))
-    )
+def _typed(payload: Column, name: str, data_type) -> Column:
+    node = field_node(payload, name)
+    value = F.when(kind_accepted(field_kind(node), data_type), F.try_variant_get(node, "$", _sql_type(data_type)))
     return parse_date(value) if name == "order_date" else value
 
 
-def _sql_type(data_type) -> str:
-    return data_type.simpleString()
+def decoded_item(value: str | Column = "value") -> Column:
+    """The 18 typed order-item fields of a payload, as one struct (all null for an unusable payload)."""
+    return _bind(
+        parse_payload(value),
+        lambda payload: F.struct(*[_typed(payload, n, t).alias(n) for n, t in ORDER_ITEM_FIELDS]),
+    )
 
 
 def decode_order_items(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -64,9 +55,14 @@ def decode_order_items(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     null, cut-off or non-JSON payload gives a row of nulls.  Envelope columns
     named in ``keep`` (such as ``timestamp``, ``partition``, ``offset``) are
     carried along after the 18 item columns.
+
+    The payload is parsed once per row into a VARIANT, and every field's
+    JSON type is checked before it is cast.
     """
-    staged = _staged(messages, list(keep))
-    return staged.select(*[_typed(n, t).alias(n) for n, t in ORDER_ITEM_FIELDS], *keep)
+    item = "__item"
+    return messages.select(decoded_item("value").alias(item), *keep).select(
+        *[F.col(f"{item}.{n}").alias(n) for n, _ in ORDER_ITEM_FIELDS], *keep
+    )
 
 
 QUARANTINE_REASONS = ("null_value", "not_json", "missing_field", "wrong_type", "bad_date")
@@ -77,17 +73,6 @@ def _ends_as_object(value: Column) -> Column:
     return F.rtrim(F.regexp_replace(value.cast("string"), "[\\t\\r\\n]", " ")).endswith("}")
 
 
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``body(v)`` with ``v`` computed once.
-
-    A one-element ``transform`` binds the value to a lambda variable, so an
-    expensive expression (a JSON parse) is not repeated wherever ``body``
-    uses it, not even after the optimizer inlines the whole expression into
-    a pushed-down filter.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _field_problem(node: Column, data_type) -> Column:
     """0 = fine (or JSON null), 1 = absent, 2 = wrong JSON type or out of range."""
     fits = _bind(field_kind(node), lambda kind: kind_accepted(kind, data_type) | (kind == "VOID"))
