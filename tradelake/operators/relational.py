@@ -7,10 +7,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tradelake.functions.money import ratio_half_up
 
-_ROW = "__row"
 _RANK = "__rank"
 
 
@@ -56,6 +57,10 @@ def union_by_name(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
+def _orderable(data_type: T.DataType) -> bool:
+    return not isinstance(data_type, (T.MapType, T.VariantType))
+
+
 def dedupe_by_key(
     df: DataFrame, keys: Sequence[str], prefer: Sequence[Column] | None = None, latest: bool = False
 ) -> DataFrame:
@@ -63,20 +68,16 @@ def dedupe_by_key(
 
     The survivor is fixed, not arbitrary: the row with the smallest ``prefer``
     values (the greatest with ``latest=True``), ties broken by the remaining
-    columns.  The work is one aggregation, so Spark combines rows map-side
-    before the shuffle and a key held by a third of the table never reaches a
-    single task whole.
+    columns.  Spark plans ``row_number() == 1`` with a per-key limit on each
+    map task before the single shuffle, so a key held by a third of the table
+    is cut to one row per task before it moves.
     """
     keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
-    if not others:
-        return df.dropDuplicates(keys)
-    rank = [c.alias(f"{_RANK}{i}") for i, c in enumerate(prefer or [])]
-    packed = F.struct(*rank, *[F.col(c) for c in others])
-    pick = F.max(packed) if latest else F.min(packed)
-    return df.groupBy(*keys).agg(pick.alias(_ROW)).select(
-        *[F.col(k) if k in keys else F.col(f"{_ROW}.{k}").alias(k) for k in df.columns]
-    )
+    ties = [F.col(f.name) for f in df.schema.fields if f.name not in keys and _orderable(f.dataType)]
+    order = [*(prefer or []), *ties]
+    order = [c.desc_nulls_last() if latest else c.asc_nulls_first() for c in order]
+    ranked = df.withColumn(_RANK, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.filter(F.col(_RANK) == 1).drop(_RANK)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
