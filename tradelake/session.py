@@ -23,12 +23,33 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(app_name: str = "tradelake", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Create or fetch a session with the settings the jobs are tuned for."""
+# Settings for a large cluster (hundreds of executors, tens of terabytes per
+# job).  Shuffles start wide and adaptive execution merges small partitions
+# to the advisory size, so partitions fit executor memory whatever the input;
+# skewed join partitions (a hot product) are split; files are read in large
+# splits; streaming state lives in RocksDB rather than on the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def build_session(
+    app_name: str = "tradelake", master: str | None = None, conf: dict | None = None, cluster: bool = False
+) -> SparkSession:
+    """Create or fetch a session with the settings the jobs are tuned for (``cluster=True`` adds :data:`CLUSTER_CONF`)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
