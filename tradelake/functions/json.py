@@ -1,10 +1,11 @@
 """JSON payloads of the order-item topic.
 
-Decoding goes through Spark's ``VARIANT`` type: the payload is parsed once and
-every field is then checked for its JSON type before it is cast.  This keeps
-the rule "a field of the wrong JSON type is null while the others still
-decode" exact (a quoted number never becomes a number, a number never becomes
-text) and lets the quarantine classify the same facts without a second parser.
+Payloads are decoded with ``from_json`` against the item schema.  Numbers
+and flags are read typed, which gives null for a quoted number, a fraction in
+an integer field or an overflow while the other fields still decode.  Text
+fields are read as VARIANT and kept only when their JSON type is a string,
+so a number never turns into text.  A corrupt-record column marks payloads
+that are not one JSON object; they decode to nulls, never to partial rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+CORRUPT = "__corrupt"
+
 # JSON kinds (as ``schema_of_variant`` names them) a column of each type accepts.
 _ACCEPTED_KINDS = {
     "bigint": ("BIGINT",),
@@ -24,60 +27,51 @@ _ACCEPTED_KINDS = {
 
 
 def payload_text(value: str | Column) -> Column:
-    """Message bytes as UTF-8 text."""
-    col = F.col(value) if isinstance(value, str) else value
-    return col.cast("string")
-
-
-def parse_payload(value: str | Column) -> Column:
-    """The payload as a VARIANT when it is valid UTF-8 holding one JSON object, else null."""
+    """Message bytes as UTF-8 text; bytes that are not valid UTF-8 give null."""
     col = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(payload_text(col))
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(F.is_valid_utf8(col) & is_object, parsed)
-
-
-def field_node(payload: Column, name: str) -> Column:
-    """The raw JSON node of a top-level field: SQL null when absent, a variant null for JSON null."""
-    return F.variant_get(payload, f"$.{name}", "variant")
+    return F.when(F.is_valid_utf8(col), col.cast("string"))
 
 
 def field_kind(node: Column) -> Column:
-    """The JSON kind of a node, e.g. ``BIGINT``, ``DECIMAL(7,2)``, ``STRING``, ``VOID`` for JSON null."""
+    """The JSON kind of a VARIANT node, e.g. ``BIGINT``, ``DECIMAL(7,2)``, ``STRING``, ``VOID`` for JSON null."""
     return F.schema_of_variant(node)
 
 
-def _type_name(data_type: T.DataType) -> str:
-    return {
-        T.LongType: "bigint",
-        T.IntegerType: "int",
-        T.DoubleType: "double",
-        T.BooleanType: "boolean",
-        T.StringType: "string",
-    }[type(data_type)]
-
-
 def kind_accepted(kind: Column, data_type: T.DataType) -> Column:
     """True when a JSON node of ``kind`` may be cast to ``data_type``."""
-    accepted = _ACCEPTED_KINDS[_type_name(data_type)]
     cond = F.lit(False)
-    for k in accepted:
+    for k in _ACCEPTED_KINDS[data_type.simpleString()]:
         cond = cond | (kind.startswith(k) if k == "DECIMAL" else kind == F.lit(k))
     return cond
 
 
-def typed_field(node: Column, data_type: T.DataType) -> Column:
-    """The node cast to ``data_type`` when its JSON kind fits and the value is in range, else null."""
-    name = _type_name(data_type)
-    return F.when(kind_accepted(field_kind(node), data_type), F.try_variant_get(node, "$", name))
+def payload_schema(schema: T.StructType, all_variant: bool = False) -> T.StructType:
+    """The ``from_json`` schema: text fields (or all fields) as VARIANT, plus the corrupt-record column."""
+    fields = [
+        T.StructField(f.name, T.VariantType() if all_variant or isinstance(f.dataType, T.StringType) else f.dataType)
+        for f in schema.fields
+    ]
+    return T.StructType([*fields, T.StructField(CORRUPT, T.StringType())])
+
+
+def parse_payload(value: str | Column, schema: T.StructType, all_variant: bool = False) -> Column:
+    """The payload parsed against ``schema`` (see :func:`payload_schema`)."""
+    return F.from_json(payload_text(value), payload_schema(schema, all_variant), {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def typed_text(node: Column) -> Column:
+    """A VARIANT node as text when it holds a JSON string, else null."""
+    return F.when(field_kind(node) == "STRING", F.variant_get(node, "$", "string"))
 
 
 def json_decode(value: str | Column, schema: T.StructType) -> Column:
     """Decode a payload into a struct of ``schema``; unusable payloads give a struct of nulls."""
-    payload = parse_payload(value)
-    return F.struct(
-        *[typed_field(field_node(payload, f.name), f.dataType).alias(f.name) for f in schema.fields]
-    )
+    parsed = parse_payload(value, schema)
+    fields = []
+    for f in schema.fields:
+        col = parsed.getField(f.name)
+        fields.append((typed_text(col) if isinstance(f.dataType, T.StringType) else col).alias(f.name))
+    return F.struct(*fields)
 
 
 def json_encode(*columns: str | Column) -> Column:

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelake.functions.dates import parse_date
-from tradelake.functions.json import field_kind, field_node, kind_accepted, parse_payload
-from tradelake.schemas import ORDER_ITEM_FIELDS
+from tradelake.functions.json import CORRUPT, field_kind, kind_accepted, parse_payload, typed_text
+from tradelake.schemas import ORDER_ITEM_FIELDS, ORDER_ITEM_WIRE_SCHEMA
 
 ENVELOPE = ("key", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -20,29 +21,7 @@ def _sql_type(data_type) -> str:
     return data_type.simpleString()
 
 
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``body(v)`` with ``v`` computed once.
-
-    A one-element ``transform`` binds the value to a lambda variable, so an
-    expensive expression (a JSON parse) is not repeated wherever ``body``
-    uses it, not even after the optimizer inlines the expression into a
-    pushed-down filter on one of the decoded columns.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _typed(payload: Column, name: str, data_type) -> Column:
-    node = field_node(payload, name)
-    value = F.when(kind_accepted(field_kind(node), data_type), F.try_variant_get(node, "$", _sql_type(data_type)))
-    return parse_date(value) if name == "order_date" else value
-
-
-def decoded_item(value: str | Column = "value") -> Column:
-    """The 18 typed order-item fields of a payload, as one struct (all null for an unusable payload)."""
-    return _bind(
-        parse_payload(value),
-        lambda payload: F.struct(*[_typed(payload, n, t).alias(n) for n, t in ORDER_ITEM_FIELDS]),
-    )
+_ITEM = "__item"
 
 
 def decode_order_items(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -55,14 +34,17 @@ def decode_order_items(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     null, cut-off or non-JSON payload gives a row of nulls.  Envelope columns
     named in ``keep`` (such as ``timestamp``, ``partition``, ``offset``) are
     carried along after the 18 item columns.
-
-    The payload is parsed once per row into a VARIANT, and every field's
-    JSON type is checked before it is cast.
     """
-    item = "__item"
-    return messages.select(decoded_item("value").alias(item), *keep).select(
-        *[F.col(f"{item}.{n}").alias(n) for n, _ in ORDER_ITEM_FIELDS], *keep
-    )
+    parsed = messages.select(parse_payload("value", ORDER_ITEM_WIRE_SCHEMA).alias(_ITEM), *keep)
+    cols = []
+    for name, data_type in ORDER_ITEM_FIELDS:
+        col = F.col(f"{_ITEM}.{name}")
+        if isinstance(data_type, T.StringType):
+            col = typed_text(col)
+        if name == "order_date":
+            col = parse_date(col)
+        cols.append(col.alias(name))
+    return parsed.select(*cols, *keep)
 
 
 QUARANTINE_REASONS = ("null_value", "not_json", "missing_field", "wrong_type", "bad_date")
@@ -75,27 +57,31 @@ def _ends_as_object(value: Column) -> Column:
 
 def _field_problem(node: Column, data_type) -> Column:
     """0 = fine (or JSON null), 1 = absent, 2 = wrong JSON type or out of range."""
-    fits = _bind(field_kind(node), lambda kind: kind_accepted(kind, data_type) | (kind == "VOID"))
-    in_range = F.is_variant_null(node) | F.try_variant_get(node, "$", _sql_type(data_type)).isNotNull()
-    return F.when(node.isNull(), 1).when(fits & in_range, 0).otherwise(2)
+    kind = field_kind(node)
+    fits = kind_accepted(kind, data_type) & F.try_variant_get(node, "$", _sql_type(data_type)).isNotNull()
+    return F.when(node.isNull(), 1).when((kind == "VOID") | fits, 0).otherwise(2)
 
 
-def _problem_of(data_type):
-    return lambda node: _field_problem(node, data_type)
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``body(v)`` with ``v`` computed once.
+
+    A one-element ``transform`` binds the value to a lambda variable, so the
+    parse is not repeated for each of the many field checks, not even after
+    the optimizer inlines the expression into a pushed-down filter.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _reason_of_payload(payload: Column) -> Column:
-    problems = F.array(
-        *[_bind(field_node(payload, n), _problem_of(t)) for n, t in ORDER_ITEM_FIELDS]
-    )
-    date_node = field_node(payload, "order_date")
-    date_text = F.when(field_kind(date_node) == "STRING", F.try_variant_get(date_node, "$", "string"))
-    bad_date = date_text.isNotNull() & (date_text != "") & parse_date(date_text).isNull()
-    return _bind(
-        problems,
-        lambda p: F.when(F.array_contains(p, 1), "missing_field")
-        .when(F.array_contains(p, 2), "wrong_type")
-        .when(bad_date, "bad_date"),
+def _reason_of(item: Column, value: Column) -> Column:
+    problems = F.array(*[_field_problem(item.getField(n), t) for n, t in ORDER_ITEM_FIELDS])
+    date_text = typed_text(item.getField("order_date"))
+    unusable = item.isNull() | item.getField(CORRUPT).isNotNull() | ~_ends_as_object(value)
+    return (
+        F.when(value.isNull(), "null_value")
+        .when(unusable, "not_json")
+        .when(F.array_contains(problems, 1), "missing_field")
+        .when(F.array_contains(problems, 2), "wrong_type")
+        .when(date_text.isNotNull() & (date_text != "") & parse_date(date_text).isNull(), "bad_date")
     )
 
 
@@ -106,21 +92,15 @@ def quarantine_reason(value: str | Column = "value") -> Column:
     JSON object in UTF-8), ``missing_field`` (one of the 18 fields absent),
     ``wrong_type`` (a field present with a JSON type, or a value, its column
     cannot take; JSON null is allowed), ``bad_date`` (``order_date`` neither
-    blank nor ``yyyy-MM-dd`` naming a real day).
+    blank nor ``yyyy-MM-dd`` naming a real day).  The payload is parsed once
+    with every field as VARIANT.
     """
     raw = F.col(value) if isinstance(value, str) else value
-    return F.when(raw.isNull(), "null_value").otherwise(
-        _bind(
-            parse_payload(raw),
-            lambda payload: F.when(payload.isNull() | ~_ends_as_object(raw), "not_json").otherwise(
-                _reason_of_payload(payload)
-            ),
-        )
-    )
+    return _bind(parse_payload(raw, ORDER_ITEM_WIRE_SCHEMA, all_variant=True), lambda item: _reason_of(item, raw))
 
 
 def with_quarantine_reason(messages: DataFrame) -> DataFrame:
-    """The messages with a ``reason`` column: why a message is unusable, or null for a good one."""
+    """The messages with a ``reason`` column (see :func:`quarantine_reason`); null for good messages."""
     return messages.withColumn("reason", quarantine_reason("value"))
 
 
