@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.schemas import TOPIC_SCHEMA
 from tradelake.sinks.topic import KafkaTopic, TopicFolder
+from tradelake.sources.widecolumn import CASSANDRA_FORMAT, cassandra_options
 from tradelake.streaming.decode import decode_order_items
 
 Trigger = dict  # e.g. {"availableNow": True} or {"processingTime": "2 seconds"}
@@ -154,3 +155,25 @@ def run_until_done(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def cassandra_stream_sink(
+    stream: DataFrame,
+    keyspace: str,
+    table: str,
+    checkpoint: str,
+    trigger: Trigger | None = None,
+) -> StreamingQuery:
+    """Write each micro-batch of decoded items into a wide-column store table.
+
+    Store writes are upserts by primary key, so a micro-batch replayed after
+    a failure rewrites the same rows; the checkpoint makes the stream resume
+    where it stopped.  The store's Spark connector must be on the classpath.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format(CASSANDRA_FORMAT).options(**cassandra_options(keyspace, table)).mode("append").save()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
