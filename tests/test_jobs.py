@@ -115,3 +115,31 @@ def test_replay_by_day_matches_brute_force(spark, scratch):
     # Day 8: mark 01-07 -> 6 too early, 3 already stored, 7 undated.  Day 9: 1 already stored.
     assert out == [(3, D(2025, 1, 6)), (5, D(2025, 1, 7)), (7, D(2025, 1, 8))]
     assert spark.read.parquet(lake.bronze("order_items")).count() == 5
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_summaries_match_duckdb(spark, folder):
+    from conftest import duck, same_rows
+    from tradelake.plans import table_jobs as T
+    from tradelake.streaming import jobs as S
+
+    con = duck(tables(folder))
+    for run, sql in (
+        (T.run_full_load_bronze, T.FULL_LOAD_BRONZE_SQL),
+        (T.run_build_silver, T.BUILD_SILVER_SQL),
+        (T.run_incremental_load_bronze, T.INCREMENTAL_LOAD_BRONZE_SQL),
+        (S.run_full_load_from_landing, S.FULL_LOAD_FROM_LANDING_SQL),
+    ):
+        ok, n = same_rows(run(spark, tables(folder)), con, sql)
+        assert ok and n > 0, run.__name__
+
+
+def test_daily_replay_appends_each_id_once_and_never_before_the_mark(spark):
+    from tradelake.streaming import jobs as S
+
+    folder = tables("odd")
+    out = S.run_incremental_load_daily_replay(spark, folder)
+    assert out.count() == out.select("order_item_id").distinct().count() > 0
+    stored_ids = read_table(spark, folder, "order_items").select("order_item_id")
+    assert out.join(stored_ids, "order_item_id", "left_semi").count() == 0
+    assert out.filter(F.col("order_item_id").isNull()).count() == 0

@@ -406,3 +406,31 @@ SELECT l.order_item_id, s.stored_statuses, l.stream_status
 FROM latest l JOIN stored s ON l.order_item_id = s.order_item_id
 WHERE l.stream_status IS NOT NULL AND NOT list_contains(s.stored_statuses, l.stream_status)
 """
+
+FULL_LOAD_BRONZE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS entity, CAST(count(*) AS BIGINT) AS rows FROM {e}" for e in SOURCE_ENTITIES
+)
+
+BUILD_SILVER_SQL = """
+SELECT 'customers' AS entity, CAST(count(DISTINCT customer_id) AS BIGINT) AS rows FROM customers
+UNION ALL
+SELECT 'order_items', CAST(count(DISTINCT order_item_id) + max(CASE WHEN order_item_id IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+FROM order_items WHERE order_id IS NOT NULL
+UNION ALL
+SELECT 'products', CAST(count(DISTINCT product_id) AS BIGINT) FROM products
+UNION ALL
+SELECT 'sellers', CAST(count(DISTINCT seller_id) AS BIGINT) FROM sellers
+"""
+
+INCREMENTAL_LOAD_BRONZE_SQL = f"""
+SELECT 'customers' AS entity, CAST(count(DISTINCT customer_id) AS BIGINT) AS appended FROM customer_feed f
+WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = f.customer_id)
+UNION ALL
+SELECT 'products', CAST(count(DISTINCT product_id) AS BIGINT) FROM product_feed f
+WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = f.product_id)
+UNION ALL
+SELECT 'order_items', CAST(count(DISTINCT order_item_id) AS BIGINT) FROM ({_DECODED}) d
+WHERE order_item_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM order_items s WHERE s.order_item_id = d.order_item_id)
+  AND (d.order_date IS NULL OR {_MARK} IS NULL OR d.order_date >= {_MARK})
+"""
