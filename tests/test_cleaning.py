@@ -125,3 +125,19 @@ def test_clean_customers_keeps_city_text(spark):
     assert "province" not in clean_customers(df).columns
     assert out["C1"]["city"] == "Krungmai " and out["C1"]["dob"] is None
     assert out["C2"]["dob"] == dt.date(1990, 2, 1) and out["C2"]["registration_date"] == dt.date(2024, 1, 1)
+
+
+def test_regroup_and_group_attribute(spark):
+    from tradelake.operators.relational import filter_aggregate, group_attribute, regroup
+
+    items = spark.createDataFrame(
+        [("P1", 5.0), ("P1", 15.0), ("P2", 2.5), ("P3", 45.0)], "product_id string, commission double"
+    )
+    names = group_attribute(
+        spark.createDataFrame([("P1", "Lamp"), ("P2", "Lamp"), ("P3", "Desk")], "product_id string, product_name string"),
+        ["product_id"],
+        "product_name",
+    )
+    out = regroup(items.join(names, "product_id"), ["product_id"], "product_name", {"total": F.sum("commission")})
+    assert sorted(tuple(r) for r in out.collect()) == [("Desk", 45.0), ("Lamp", 22.5)]
+    assert [r[0] for r in filter_aggregate(out, F.col("total") > 30).collect()] == ["Desk"]

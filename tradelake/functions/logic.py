@@ -1,0 +1,11 @@
+"""Conditional expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def case_when(condition: Column, value: Column, fallback: Column) -> Column:
+    """``value`` where ``condition`` holds, else ``fallback`` (a null condition takes the fallback)."""
+    return F.when(condition, value).otherwise(fallback)

@@ -123,6 +123,27 @@ def conditional_share(
     return df.groupBy(*keys).agg(ratio_half_up(part * 100, F.sum(measure)).alias(alias))
 
 
+def filter_aggregate(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter a derived (aggregated) table on one of its measures, against a constant or another column."""
+    return df.filter(condition)
+
+
+def group_attribute(df: DataFrame, keys: Sequence[str], column: str, alias: str | None = None) -> DataFrame:
+    """Carry a descriptive column through a grouping: the smallest value per key (a fixed choice, nulls ignored)."""
+    return df.groupBy(*keys).agg(F.min(column).alias(alias or column))
+
+
+def regroup(df: DataFrame, fine: Sequence[str], coarse: str, measures: dict[str, Column]) -> DataFrame:
+    """Aggregate at a fine grain, then again at a coarser one (product to name, customer to city).
+
+    ``measures`` maps output name to an aggregate over the fine rows; each is
+    summed at the coarse grain.  ``coarse`` must be constant within a fine
+    group (attach it with :func:`group_attribute` first).
+    """
+    fine_rows = df.groupBy(*fine, coarse).agg(*[agg.alias(name) for name, agg in measures.items()])
+    return fine_rows.groupBy(coarse).agg(*[F.sum(name).alias(name) for name in measures])
+
+
 def high_water_mark(df: DataFrame, column: Column, alias: str = "mark") -> DataFrame:
     """One row holding the maximum of ``column``; null on empty input."""
     return df.agg(F.max(column).alias(alias))
