@@ -217,33 +217,39 @@ def replay_by_day(spark: SparkSession, lake: Lake, decoded: DataFrame, day_colum
     after the mark (or null) are appended to bronze before the next day.
 
     The new-id check against the original store is done once for all days
-    (one anti-join, staged); each day then only checks the ids appended on
-    earlier days, which is the small replayed set.  The loop runs once per
-    calendar day, so its length is the replayed span, not the data volume.
-    Returns every appended row with its delivery day.
+    (one anti-join), and the surviving candidates are staged partitioned by
+    day, so each iteration reads only its own day and checks only the ids
+    appended on earlier days.  Each day costs three small jobs: build and
+    stage its delta, one aggregate for the delta's size and latest date, and
+    the append.  The loop runs once per calendar day, so its length is the
+    replayed span, not the data volume.  Returns every appended row with its
+    delivery day.
     """
     key = "order_item_id"
     store = lake.bronze("order_items")
     stored = parquet_scan(spark, store)
     candidates_path = lake.staging("replay_candidates")
-    parquet_overwrite(new_records(require_keys(decoded, [key]), stored, [key]), candidates_path)
+    fresh = new_records(require_keys(decoded, [key]), stored, [key])
+    parquet_overwrite(fresh, candidates_path, partition_by=[day_column])
     candidates = parquet_scan(spark, candidates_path)
     days = [r[day_column] for r in candidates.select(day_column).distinct().orderBy(day_column).collect()]
     mark = order_date_mark(stored)
     appended_root = lake.staging("replay_appended")
+    appended_days: list[str] = []
     for day in days:
-        todays = candidates.filter(F.col(day_column) == F.lit(day))
+        todays = candidates.filter(F.col(day_column) == F.lit(day)).drop(day_column)
         if mark is not None:
             todays = todays.filter(F.col("order_date").isNull() | (F.col("order_date") >= F.lit(mark)))
-        if day != days[0]:
-            todays = new_records(todays, parquet_scan(spark, appended_root), [key])
+        if appended_days:
+            todays = new_records(todays, spark.read.parquet(*appended_days), [key])
         delta_path = f"{appended_root}/{day_column}={day.isoformat()}"
-        parquet_overwrite(dedupe_by_key(todays.drop(day_column), [key]), delta_path)
+        parquet_overwrite(dedupe_by_key(todays, [key]), delta_path)
         delta = parquet_scan(spark, delta_path)
-        if delta.isEmpty():
+        size, latest = delta.agg(F.count(F.lit(1)), F.max("order_date")).first()
+        if size == 0:
             continue
+        appended_days.append(delta_path)
         conform(delta, stored.schema).write.mode("append").parquet(store)
-        latest = delta.agg(F.max("order_date")).first()[0]
         if latest is not None and (mark is None or latest > mark):
             mark = latest
     return spark.read.parquet(appended_root).select(*decoded.columns)

@@ -69,24 +69,31 @@ def topic_stream(
     starting: str = "earliest",
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """The topic as a streaming DataFrame in the Kafka record layout.
 
+    ``max_offsets_per_trigger`` (Kafka) and ``max_files_per_trigger`` (topic
+    folder) bound each micro-batch, so a backlog is worked off in batches of
+    a size the cluster can hold.
+
     ``starting="latest"`` begins at the topic's end when the query has no
     checkpoint yet (Kafka's ``startingOffsets``); for a topic folder the end
     offsets at the first start are recorded beside ``checkpoint`` and only
     later messages pass.
     """
     if isinstance(source, KafkaTopic):
-        return (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source.brokers)
             .option("subscribe", source.topic)
             .option("startingOffsets", starting)
             .option("failOnDataLoss", "true")
             .options(**{f"kafka.{k}": v for k, v in source.options})
-            .load()
         )
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return reader.load()
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
