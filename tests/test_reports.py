@@ -93,6 +93,7 @@ def test_repeated_dimension_keys_multiply_pairs(spark, example):
         (R.run_below_average_sellers, R.BELOW_AVERAGE_SELLERS_SQL),
         (R.run_seller_sales_vs_average, R.SELLER_SALES_VS_AVERAGE_SQL),
         (R.run_enriched_order_items, R.ENRICHED_ORDER_ITEMS_SQL),
+        (R.run_campaign_sales, R.CAMPAIGN_SALES_SQL),
     ],
 )
 def test_reports_match_duckdb(spark, folder, run, sql):

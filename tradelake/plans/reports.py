@@ -376,6 +376,65 @@ JOIN sellers s ON p.seller_id = s.seller_id
 """
 
 
+# ------------------------------------------------------------ campaign sales
+
+
+def campaign_sales(items: DataFrame, product_campaigns: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign: the items sold under it, their units and exact sales, beside its budget.
+
+    Items link to a campaign through ``product_campaign_id`` (a number on the
+    item, an id in ``product_campaigns``); links to unknown campaign entries or
+    unknown campaigns drop out, as do items without a link.  Items are reduced
+    to one row per link id before the joins, and repeated link or campaign ids
+    multiply pairs exactly as a row-by-row join would.
+    """
+    per_link = (
+        items.filter(F.col("product_campaign_id").isNotNull())
+        .groupBy("product_campaign_id")
+        .agg(
+            F.count(F.lit(1)).alias("__items"),
+            F.sum("quantity").cast("long").alias("__units"),
+            F.sum(exact_money("line_total")).alias("__sales"),
+        )
+    )
+    links = (
+        product_campaigns.select(F.col("product_campaign_id").cast("double").alias("product_campaign_id"), "campaign_id")
+        .groupBy("product_campaign_id", "campaign_id")
+        .agg(F.count(F.lit(1)).alias("__links"))
+    )
+    per_campaign = (
+        per_link.join(links, "product_campaign_id")
+        .groupBy("campaign_id")
+        .agg(
+            F.sum(F.col("__items") * F.col("__links")).alias("__items"),
+            F.sum(F.col("__units") * F.col("__links")).alias("__units"),
+            F.sum(_times(F.col("__sales"), F.col("__links"))).alias("__sales"),
+        )
+    )
+    return per_campaign.join(campaigns, "campaign_id").select(
+        "campaign_id",
+        "campaign_name",
+        "campaign_type",
+        F.col("__items").cast("long").alias("items"),
+        F.col("__units").alias("units"),
+        money_out("__sales").alias("total_sales"),
+        "budget",
+    )
+
+
+CAMPAIGN_SALES_SQL = f"""
+SELECT c.campaign_id, c.campaign_name, c.campaign_type,
+       CAST(count(*) AS BIGINT) AS items,
+       CAST(sum(i.quantity) AS BIGINT) AS units,
+       CAST(round(sum({money_sql('i.line_total')}), 2) AS DOUBLE) AS total_sales,
+       c.budget
+FROM order_items i
+JOIN product_campaigns pc ON i.product_campaign_id = CAST(pc.product_campaign_id AS DOUBLE)
+JOIN campaigns c ON pc.campaign_id = c.campaign_id
+GROUP BY c.campaign_id, c.campaign_name, c.campaign_type, c.budget
+"""
+
+
 GOLD_REPORTS = (
     "daily_sales",
     "commission_by_product",
@@ -444,3 +503,7 @@ def run_seller_sales_vs_average(spark, tables_dir: str) -> DataFrame:
 
 def run_enriched_order_items(spark, tables_dir: str) -> DataFrame:
     return enriched_order_items(*_tables(spark, tables_dir, "order_items", "products", "sellers"))
+
+
+def run_campaign_sales(spark, tables_dir: str) -> DataFrame:
+    return campaign_sales(*_tables(spark, tables_dir, "order_items", "product_campaigns", "campaigns"))
