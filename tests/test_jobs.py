@@ -143,3 +143,15 @@ def test_daily_replay_appends_each_id_once_and_never_before_the_mark(spark):
     stored_ids = read_table(spark, folder, "order_items").select("order_item_id")
     assert out.join(stored_ids, "order_item_id", "left_semi").count() == 0
     assert out.filter(F.col("order_item_id").isNull()).count() == 0
+
+
+def test_published_report_rows_match_duckdb(spark):
+    from conftest import duck, same_rows
+    from tradelake.plans import table_jobs as T
+    from tradelake.plans.reports import PUBLISHED_REPORT_ROWS_SQL
+
+    folder = tables("odd")
+    con = duck(folder)
+    for run in (T.run_publish_reports_managed, T.run_publish_reports_external):
+        ok, n = same_rows(run(spark, folder), con, PUBLISHED_REPORT_ROWS_SQL)
+        assert ok and n == 5

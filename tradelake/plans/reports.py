@@ -507,3 +507,15 @@ def run_enriched_order_items(spark, tables_dir: str) -> DataFrame:
 
 def run_campaign_sales(spark, tables_dir: str) -> DataFrame:
     return campaign_sales(*_tables(spark, tables_dir, "order_items", "product_campaigns", "campaigns"))
+
+
+PUBLISHED_REPORT_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+    for name, sql in (
+        ("daily_sales", DAILY_SALES_SQL),
+        ("commission_by_product", COMMISSION_BY_PRODUCT_SQL),
+        ("buyers_by_city", BUYERS_BY_CITY_SQL),
+        ("high_return_products", HIGH_RETURN_PRODUCTS_SQL),
+        ("below_average_sellers", BELOW_AVERAGE_SELLERS_SQL),
+    )
+)
