@@ -155,3 +155,17 @@ def test_published_report_rows_match_duckdb(spark):
     for run in (T.run_publish_reports_managed, T.run_publish_reports_external):
         ok, n = same_rows(run(spark, folder), con, PUBLISHED_REPORT_ROWS_SQL)
         assert ok and n == 5
+
+
+def test_replay_with_nothing_new_appends_nothing(spark, scratch):
+    import datetime as dt
+
+    lake = Lake(scratch)
+    stored = spark.createDataFrame([(1, "2025-01-05")], "order_item_id long, order_date string")
+    jobs.full_load(spark, {"order_items": stored}, lake)
+    decoded = spark.createDataFrame(
+        [(1, dt.date(2025, 1, 6), dt.date(2025, 1, 6)), (None, None, dt.date(2025, 1, 6))],
+        "order_item_id long, order_date date, delivery_day date",
+    )
+    assert jobs.replay_by_day(spark, lake, decoded).count() == 0
+    assert spark.read.parquet(lake.bronze("order_items")).count() == 1

@@ -233,6 +233,8 @@ def replay_by_day(spark: SparkSession, lake: Lake, decoded: DataFrame, day_colum
     parquet_overwrite(fresh, candidates_path, partition_by=[day_column])
     candidates = parquet_scan(spark, candidates_path)
     days = [r[day_column] for r in candidates.select(day_column).distinct().orderBy(day_column).collect()]
+    if not days:
+        return decoded.limit(0)
     mark = order_date_mark(stored)
     appended_root = lake.staging("replay_appended")
     appended_days: list[str] = []
