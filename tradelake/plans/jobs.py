@@ -231,7 +231,7 @@ def replay_by_day(spark: SparkSession, lake: Lake, decoded: DataFrame, day_colum
     candidates_path = lake.staging("replay_candidates")
     fresh = new_records(require_keys(decoded, [key]), stored, [key])
     parquet_overwrite(fresh, candidates_path, partition_by=[day_column])
-    candidates = parquet_scan(spark, candidates_path)
+    candidates = spark.read.schema(fresh.schema).parquet(candidates_path)
     days = [r[day_column] for r in candidates.select(day_column).distinct().orderBy(day_column).collect()]
     if not days:
         return decoded.limit(0)
