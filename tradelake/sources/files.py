@@ -16,14 +16,16 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def landing_scan(spark: SparkSession, path: str) -> DataFrame:
+def landing_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Batch-read the stream's landing folder.
 
     Reading the sink's *root* makes Spark consult the sink's commit log
     (``_spark_metadata``), so files of failed or unfinished micro-batches are
-    never read.  A ``part*`` glob would bypass that log.
+    never read.  A ``part*`` glob would bypass that log.  Pass the landed
+    ``schema`` to read a folder whose stream has not committed any file yet.
     """
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
