@@ -51,3 +51,15 @@ def test_trim_spaces_keeps_tabs(spark):
 def test_utc_day(spark):
     df = spark.sql("SELECT TIMESTAMP'2025-12-31 23:59:59.999999' AS ts")
     assert df.select(utc_day("ts")).first()[0] == dt.date(2025, 12, 31)
+
+
+def test_utc_day_ignores_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.sql("SELECT TIMESTAMP'2025-12-31 23:30:00 UTC' AS ts")
+        assert df.select(utc_day("ts")).first()[0] == dt.date(2025, 12, 31)
+        df = spark.sql("SELECT TIMESTAMP'2026-01-01 00:30:00 UTC' AS ts")
+        assert df.select(utc_day("ts")).first()[0] == dt.date(2026, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
