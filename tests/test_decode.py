@@ -65,3 +65,12 @@ def test_decoding_matches_duckdb(spark):
         df = decode_order_items(spark.read.parquet(f"{tables(folder)}/item_messages.parquet"))
         ok, n = same_rows(df, duck(tables(folder)), DECODED_MESSAGES_SQL)
         assert ok and n > 0
+
+
+def test_quarantine_matches_duckdb(spark):
+    from tradelake.streaming.decode import QUARANTINE_SQL
+
+    for folder in ("sf0.01", "odd"):
+        df = bad_messages(spark.read.parquet(f"{tables(folder)}/item_messages.parquet"))
+        ok, n = same_rows(df, duck(tables(folder)), QUARANTINE_SQL)
+        assert ok and n > 0

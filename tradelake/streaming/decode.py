@@ -158,3 +158,41 @@ FROM (
 
 
 DECODED_MESSAGES_SQL = decoded_messages_sql()
+
+
+def _duck_problem(name: str, data_type) -> str:
+    kind = _sql_type(data_type)
+    kinds = ", ".join(f"'{k}'" for k in _DUCK_KINDS[kind])
+    path = f"'$.{name}'"
+    extract = f"json_extract_string(j, {path})" if kind == "string" else f"json_extract(j, {path})"
+    return (
+        f"CASE WHEN json_type(j, {path}) IS NULL THEN 1 "
+        f"WHEN json_type(j, {path}) = 'NULL' THEN 0 "
+        f"WHEN json_type(j, {path}) IN ({kinds}) AND TRY_CAST({extract} AS {_DUCK_TYPES[kind]}) IS NOT NULL THEN 0 "
+        f"ELSE 2 END"
+    )
+
+
+_DUCK_DATE_TEXT = "CASE WHEN json_type(j, '$.order_date') = 'VARCHAR' THEN json_extract_string(j, '$.order_date') END"
+
+QUARANTINE_SQL = f"""
+SELECT "partition", "offset", reason FROM (
+  SELECT "partition", "offset",
+    CASE
+      WHEN value IS NULL THEN 'null_value'
+      WHEN j IS NULL THEN 'not_json'
+      WHEN list_contains([{", ".join(_duck_problem(n, t) for n, t in ORDER_ITEM_FIELDS)}], 1) THEN 'missing_field'
+      WHEN list_contains([{", ".join(_duck_problem(n, t) for n, t in ORDER_ITEM_FIELDS)}], 2) THEN 'wrong_type'
+      WHEN {_DUCK_DATE_TEXT} <> ''
+           AND NOT (length({_DUCK_DATE_TEXT}) = 10
+                    AND regexp_full_match({_DUCK_DATE_TEXT}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                    AND TRY_CAST({_DUCK_DATE_TEXT} AS DATE) IS NOT NULL)
+        THEN 'bad_date'
+    END AS reason
+  FROM (
+    SELECT *, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j
+    FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j0 FROM item_messages)
+  )
+)
+WHERE reason IS NOT NULL
+"""
