@@ -90,3 +90,11 @@ def test_quarantine_stream_splits_messages(spark):
     got = S.run_quarantine_bad_messages(spark, folder)
     messages = spark.read.parquet(f"{folder}/item_messages.parquet")
     assert _same(got, bad_messages(messages))
+
+
+def test_live_daily_sales_matches_duckdb(spark):
+    from conftest import duck, same_rows
+
+    folder = tables("sf0.01")
+    ok, n = same_rows(S.run_streaming_daily_sales(spark, folder), duck(folder), S.LIVE_DAILY_SALES_SQL)
+    assert ok and n > 0
