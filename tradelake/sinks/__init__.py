@@ -3,12 +3,13 @@
 from tradelake.sinks.files import parquet_append_nonempty, parquet_overwrite, stage_and_append
 from tradelake.sinks.catalog import ensure_database, external_table_overwrite, managed_table_overwrite
 from tradelake.sinks.jdbc import jdbc_overwrite
-from tradelake.sinks.topic import topic_publish
+from tradelake.sinks.topic import kafka_publish, topic_publish
 
 __all__ = [
     "ensure_database",
     "external_table_overwrite",
     "jdbc_overwrite",
+    "kafka_publish",
     "managed_table_overwrite",
     "parquet_append_nonempty",
     "parquet_overwrite",

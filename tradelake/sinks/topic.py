@@ -52,3 +52,8 @@ def topic_publish(messages: DataFrame, target: KafkaTopic | TopicFolder) -> None
         )
         return
     messages.select("key", "value").write.mode("append").parquet(target.path)
+
+
+def kafka_publish(df: DataFrame, brokers: str, topic: str) -> None:
+    """Send each row of ``df`` to a Kafka topic as one unkeyed JSON message."""
+    topic_publish(as_messages(df), KafkaTopic(brokers, topic))

@@ -184,3 +184,8 @@ def cassandra_stream_sink(
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def kafka_stream(spark: SparkSession, brokers: str, topic: str, starting: str = "latest") -> DataFrame:
+    """Subscribe to one Kafka topic; with no checkpoint yet, ``latest`` sees only new messages."""
+    return topic_stream(spark, KafkaTopic(brokers, topic), starting=starting)
