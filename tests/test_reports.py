@@ -94,6 +94,7 @@ def test_repeated_dimension_keys_multiply_pairs(spark, example):
         (R.run_seller_sales_vs_average, R.SELLER_SALES_VS_AVERAGE_SQL),
         (R.run_enriched_order_items, R.ENRICHED_ORDER_ITEMS_SQL),
         (R.run_campaign_sales, R.CAMPAIGN_SALES_SQL),
+        (R.run_seller_return_rates, R.SELLER_RETURN_RATES_SQL),
     ],
 )
 def test_reports_match_duckdb(spark, folder, run, sql):

@@ -340,6 +340,61 @@ FROM totals, stats
 """
 
 
+def seller_return_rates(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per selling seller: units sold, units refunded, the refunded share and the commission on refunds.
+
+    Pairs are formed as in the seller totals (item to product to seller);
+    ``return_rate`` is refunded units over all units times 100, half-up to 2
+    places, null when the units sum to 0 or null.
+    """
+    refunded = F.col("item_status") == F.lit(REFUNDED)
+    per_product = items.groupBy("product_id").agg(
+        F.sum("quantity").cast("long").alias("__units"),
+        F.coalesce(F.sum(F.when(refunded, F.col("quantity"))), F.lit(0)).cast("long").alias("__refunded"),
+        F.sum(F.when(refunded, exact_money("commission_amount"))).alias("__lost"),
+    )
+    links = products.groupBy("product_id", "seller_id").agg(F.count(F.lit(1)).alias("__links"))
+    per_seller = (
+        per_product.join(links, "product_id")
+        .groupBy("seller_id")
+        .agg(
+            F.sum(F.col("__units") * F.col("__links")).alias("__units"),
+            F.sum(F.col("__refunded") * F.col("__links")).alias("__refunded"),
+            F.sum(_times(F.col("__lost"), F.col("__links"))).alias("__lost"),
+        )
+    )
+    shops = _dimension(sellers, "seller_id", "shop_name", "shop_name")
+    return per_seller.join(shops, "seller_id").select(
+        "seller_id",
+        "shop_name",
+        (F.col("__units") * F.col("__rows")).alias("units"),
+        (F.col("__refunded") * F.col("__rows")).alias("refunded_units"),
+        ratio_half_up(F.col("__refunded") * 100, F.col("__units")).alias("return_rate"),
+        money_out(_times(F.col("__lost"), F.col("__rows"))).alias("commission_lost"),
+    )
+
+
+SELLER_RETURN_RATES_SQL = f"""
+WITH names AS (SELECT seller_id, min(shop_name) AS shop_name FROM sellers GROUP BY seller_id),
+triples AS (
+  SELECT p.seller_id, i.quantity, i.item_status, i.commission_amount
+  FROM order_items i
+  JOIN products p ON i.product_id = p.product_id
+  JOIN sellers s ON p.seller_id = s.seller_id
+),
+per_seller AS (
+  SELECT seller_id, sum(quantity) AS units,
+         coalesce(sum(CASE WHEN item_status = 'Refunded' THEN quantity END), 0) AS refunded,
+         sum(CASE WHEN item_status = 'Refunded' THEN {money_sql('commission_amount')} END) AS lost
+  FROM triples GROUP BY seller_id
+)
+SELECT p.seller_id, names.shop_name, CAST(units AS BIGINT) AS units, CAST(refunded AS BIGINT) AS refunded_units,
+       {ratio_half_up_sql('refunded * 100', 'units')} AS return_rate,
+       CAST(round(lost, 2) AS DOUBLE) AS commission_lost
+FROM per_seller p JOIN names ON p.seller_id = names.seller_id
+"""
+
+
 # ------------------------------------------------------------ enriched items
 
 
@@ -519,3 +574,7 @@ PUBLISHED_REPORT_ROWS_SQL = "\nUNION ALL\n".join(
         ("below_average_sellers", BELOW_AVERAGE_SELLERS_SQL),
     )
 )
+
+
+def run_seller_return_rates(spark, tables_dir: str) -> DataFrame:
+    return seller_return_rates(*_tables(spark, tables_dir, "order_items", "products", "sellers"))
