@@ -95,6 +95,7 @@ def test_repeated_dimension_keys_multiply_pairs(spark, example):
         (R.run_enriched_order_items, R.ENRICHED_ORDER_ITEMS_SQL),
         (R.run_campaign_sales, R.CAMPAIGN_SALES_SQL),
         (R.run_seller_return_rates, R.SELLER_RETURN_RATES_SQL),
+        (R.run_campaign_quota_use, R.CAMPAIGN_QUOTA_USE_SQL),
     ],
 )
 def test_reports_match_duckdb(spark, folder, run, sql):

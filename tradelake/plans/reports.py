@@ -395,6 +395,48 @@ FROM per_seller p JOIN names ON p.seller_id = names.seller_id
 """
 
 
+def campaign_quota_use(items: DataFrame, product_campaigns: DataFrame) -> DataFrame:
+    """Per product campaign entry: units sold under it against its quota.
+
+    ``units_sold`` sums the quantity of the items linked to the entry (null
+    quantities add nothing; 0 when no item is linked); ``over_quota`` is true
+    when a quota is set and exceeded, null when the entry has no quota.
+    """
+    sold = (
+        items.filter(F.col("product_campaign_id").isNotNull())
+        .groupBy("product_campaign_id")
+        .agg(F.sum("quantity").cast("long").alias("__units"))
+    )
+    entries = product_campaigns.select(
+        "product_campaign_id", "campaign_id", "product_id", "quota",
+        F.col("product_campaign_id").cast("double").alias("__link"),
+    )
+    joined = entries.join(
+        sold.withColumnRenamed("product_campaign_id", "__link"), "__link", "left"
+    )
+    units = F.coalesce(F.col("__units"), F.lit(0)).cast("long")
+    return joined.select(
+        "product_campaign_id",
+        "campaign_id",
+        "product_id",
+        units.alias("units_sold"),
+        "quota",
+        (units > F.col("quota")).alias("over_quota"),
+    )
+
+
+CAMPAIGN_QUOTA_USE_SQL = """
+WITH sold AS (
+  SELECT product_campaign_id, sum(quantity) AS units FROM order_items
+  WHERE product_campaign_id IS NOT NULL GROUP BY product_campaign_id
+)
+SELECT pc.product_campaign_id, pc.campaign_id, pc.product_id,
+       CAST(coalesce(s.units, 0) AS BIGINT) AS units_sold, pc.quota,
+       coalesce(s.units, 0) > pc.quota AS over_quota
+FROM product_campaigns pc LEFT JOIN sold s ON s.product_campaign_id = CAST(pc.product_campaign_id AS DOUBLE)
+"""
+
+
 # ------------------------------------------------------------ enriched items
 
 
@@ -578,3 +620,7 @@ PUBLISHED_REPORT_ROWS_SQL = "\nUNION ALL\n".join(
 
 def run_seller_return_rates(spark, tables_dir: str) -> DataFrame:
     return seller_return_rates(*_tables(spark, tables_dir, "order_items", "products", "sellers"))
+
+
+def run_campaign_quota_use(spark, tables_dir: str) -> DataFrame:
+    return campaign_quota_use(*_tables(spark, tables_dir, "order_items", "product_campaigns"))
