@@ -24,12 +24,15 @@ DEFAULT_CONF = {
 
 
 # Settings for a large cluster (hundreds of executors, tens of terabytes per
-# job).  Shuffles start wide and adaptive execution merges small partitions
-# to the advisory size, so partitions fit executor memory whatever the input;
-# skewed join partitions (a hot product) are split; files are read in large
-# splits; streaming state lives in RocksDB rather than on the JVM heap.
+# job).  Batch shuffles start wide and adaptive execution merges small
+# partitions to the advisory size, so partitions fit executor memory whatever
+# the input; skewed join partitions (a hot product) are split; files are read
+# in large splits.  Streaming queries do not coalesce: their state partitions
+# are fixed by ``spark.sql.shuffle.partitions`` at a query's first start, so
+# that stays moderate, and state lives in RocksDB rather than on the JVM heap.
 CLUSTER_CONF = {
-    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.shuffle.partitions": "400",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
