@@ -48,19 +48,19 @@ def main(argv: list[str] | None = None) -> None:
     lake = Lake(args.lake)
     targets = jobs.ReportTargets(database=args.database, database_location=f"{lake.root}/warehouse/{args.database}.db")
     if args.job == "full-load":
-        jobs.full_load(spark, {e: read_table(spark, args.tables, e) for e in SOURCE_ENTITIES}, lake).show()
+        jobs.full_load(spark, {e: read_table(spark, args.tables, e) for e in SOURCE_ENTITIES}, lake).show(truncate=False)
     elif args.job == "ingest":
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
         query = ingest_order_stream(spark, TopicFolder(args.topic_folder), lake.landing(), lake.checkpoint("ingest"), trigger)
         run_until_done(query)
     elif args.job == "incremental":
-        jobs.incremental_load(spark, lake, *_incoming(spark, args, lake)).show()
+        jobs.incremental_load(spark, lake, *_incoming(spark, args, lake)).show(truncate=False)
     elif args.job == "silver":
-        jobs.build_silver(spark, lake, SILVER_ENTITIES).show()
+        jobs.build_silver(spark, lake, SILVER_ENTITIES).show(truncate=False)
     elif args.job == "gold":
-        jobs.publish_gold(spark, lake, targets).show()
+        jobs.publish_gold(spark, lake, targets).show(truncate=False)
     else:
-        jobs.nightly_refresh(spark, lake, *_incoming(spark, args, lake), targets).show()
+        jobs.nightly_refresh(spark, lake, *_incoming(spark, args, lake), targets).show(truncate=False)
 
 
 if __name__ == "__main__":
