@@ -14,16 +14,13 @@ from tradelake.functions.dates import parse_date
 from tradelake.functions.json import CORRUPT, field_kind, kind_accepted, parse_payload, typed_text
 from tradelake.schemas import ORDER_ITEM_FIELDS, ORDER_ITEM_WIRE_SCHEMA
 
-ENVELOPE = ("key", "topic", "partition", "offset", "timestamp", "timestampType")
+_ITEM = "__item"
 
 
 def _sql_type(data_type) -> str:
     return data_type.simpleString()
 
 
-_ITEM = "__item"
-
-
 def decode_order_items(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed order-item row per message, repeats kept.
 
