@@ -45,3 +45,16 @@ def test_dedupe_limits_each_key_before_the_shuffle(spark):
     text = plan(clean_order_items(read_table(spark, tables("sf0.001"), "order_items")))
     exchange = text.index("Exchange")
     assert text.count("WindowGroupLimit") >= 2 and text.rindex("WindowGroupLimit") > exchange
+
+
+def test_enriched_items_shuffle_the_item_table_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        text = plan(R.run_enriched_order_items(spark, tables("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    item_scans = [line for line in text.splitlines() if "order_items.parquet" in line]
+    assert len(item_scans) == 1
+    assert text.count("Exchange hashpartitioning(product_id") == 2
+    assert text.count("Exchange hashpartitioning(seller_id") == 2
