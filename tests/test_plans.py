@@ -58,3 +58,17 @@ def test_enriched_items_shuffle_the_item_table_once(spark):
     assert len(item_scans) == 1
     assert text.count("Exchange hashpartitioning(product_id") == 2
     assert text.count("Exchange hashpartitioning(seller_id") == 2
+
+
+def test_the_date_mark_reaches_the_scan_as_a_literal(spark, scratch):
+    import datetime as dt
+
+    from tradelake.operators.incremental import rows_after_mark
+
+    landed = spark.createDataFrame(
+        [(1, dt.date(2025, 1, 1)), (2, dt.date(2025, 1, 3))], "order_item_id long, order_date date"
+    )
+    landed.write.parquet(f"{scratch}/landing")
+    picked = rows_after_mark(spark.read.parquet(f"{scratch}/landing"), dt.date(2025, 1, 2))
+    assert "GreaterThan(order_date,2025-01-02)" in plan(picked)
+    assert [r[0] for r in picked.collect()] == [2]
