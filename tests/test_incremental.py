@@ -119,3 +119,15 @@ def test_upserts_and_appends_over_tables(spark):
     items = T.run_upsert_order_items_from_stream(spark, folder)
     assert items.count() == items.select("order_item_id").distinct().count()
     assert items.filter(F.col("order_item_id").isNull()).count() == 0
+
+
+def test_merging_the_same_feed_again_changes_nothing(spark):
+    from tradelake.operators.incremental import merge_by_key
+
+    folder = tables("odd")
+    stored = spark.read.parquet(f"{folder}/products.parquet")
+    feed = spark.read.parquet(f"{folder}/product_feed.parquet")
+    once = merge_by_key(stored, feed, ["product_id"]).cache()
+    twice = merge_by_key(once, feed, ["product_id"])
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    once.unpersist()
