@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from conftest import tables
-from tradelake.operators.typing import coerce_with_defaults
+from tradelake.operators.coercion import coerce_with_defaults
 from tradelake.sources.csv_jobs import import_sellers_csv, replay_order_items
 from tradelake.sinks.topic import TopicFolder
 from tradelake.sources.files import read_table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators.typing import coerce_with_defaults
+from tradelake.operators.coercion import coerce_with_defaults
 from tradelake.schemas import ORDER_ITEM_COLUMNS, SELLERS_SCHEMA
 from tradelake.sinks.topic import KafkaTopic, TopicFolder, as_messages, topic_publish
 from tradelake.sources.files import csv_scan, csv_text_scan
