@@ -141,3 +141,13 @@ def test_regroup_and_group_attribute(spark):
     out = regroup(items.join(names, "product_id"), ["product_id"], "product_name", {"total": F.sum("commission")})
     assert sorted(tuple(r) for r in out.collect()) == [("Desk", 45.0), ("Lamp", 22.5)]
     assert [r[0] for r in filter_aggregate(out, F.col("total") > 30).collect()] == ["Desk"]
+
+
+def test_overall_average_and_conditional_share(spark):
+    from tradelake.operators.relational import conditional_share, with_overall_average
+
+    df = spark.createDataFrame([("a", 1, "R"), ("a", 3, "C"), ("b", 2, "R")], "k string, q long, s string")
+    avg = {r["k"]: r["mean_q"] for r in with_overall_average(df, "q", "mean_q").collect()}
+    assert avg == {"a": 2.0, "b": 2.0}
+    share = dict(tuple(r) for r in conditional_share(df, ["k"], "q", F.col("s") == "R").collect())
+    assert share == {"a": 25.0, "b": 100.0}
