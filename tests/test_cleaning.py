@@ -151,3 +151,18 @@ def test_overall_average_and_conditional_share(spark):
     assert avg == {"a": 2.0, "b": 2.0}
     share = dict(tuple(r) for r in conditional_share(df, ["k"], "q", F.col("s") == "R").collect())
     assert share == {"a": 25.0, "b": 100.0}
+
+
+def test_small_relational_helpers(spark):
+    from tradelake.operators.relational import drop_columns, flatten_struct, join_chain, project, require_keys
+
+    items = spark.createDataFrame([(1, "P1"), (2, None), (3, "P9")], "order_item_id long, product_id string")
+    products = spark.createDataFrame([("P1", "S1")], "product_id string, seller_id string")
+    sellers = spark.createDataFrame([("S1", "North")], "seller_id string, shop_name string")
+    chained = join_chain(items, [(products, "product_id"), (sellers, "seller_id")])
+    assert [tuple(r) for r in chained.select("order_item_id", "shop_name").collect()] == [(1, "North")]
+    assert require_keys(items, ["product_id"]).count() == 2
+    assert drop_columns(items, ["product_id", "not_there"]).columns == ["order_item_id"]
+    assert project(items, "order_item_id", doubled=F.col("order_item_id") * 2).columns == ["order_item_id", "doubled"]
+    nested = items.select(F.struct("order_item_id", "product_id").alias("payload"))
+    assert flatten_struct(nested, "payload").columns == ["order_item_id", "product_id"]
