@@ -169,3 +169,16 @@ def test_replay_with_nothing_new_appends_nothing(spark, scratch):
     )
     assert jobs.replay_by_day(spark, lake, decoded).count() == 0
     assert spark.read.parquet(lake.bronze("order_items")).count() == 1
+
+
+def test_empty_delta_leaves_the_target_untouched(spark, scratch):
+    from tradelake.sinks.files import parquet_append_nonempty
+
+    target = f"{scratch}/target"
+    spark.createDataFrame([(1,)], "id long").write.parquet(target)
+    files_before = sorted(spark.read.parquet(target).inputFiles())
+    empty = spark.createDataFrame([], "id long")
+    assert parquet_append_nonempty(empty, f"{scratch}/stage1", target) == 0
+    assert sorted(spark.read.parquet(target).inputFiles()) == files_before
+    assert parquet_append_nonempty(spark.createDataFrame([(2,)], "id long"), f"{scratch}/stage2", target) == 1
+    assert sorted(r[0] for r in spark.read.parquet(target).collect()) == [1, 2]
