@@ -300,6 +300,19 @@ def near_copy_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     )
 
 
+def keep_one_copy(docs: DataFrame) -> DataFrame:
+    """``docs`` without near copies: of every class the row with the smallest ``doc_id`` stays, with all its columns.
+
+    Where ids are null or repeat, rows are numbered instead and the first one stays.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        others = near_copy_classes(docs).filter("doc_id <> component_id")
+        return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    numbered = docs.select(F.struct(*docs.columns).alias("doc"), "text", F.monotonically_increasing_id().alias("doc_id"))
+    return keep_one_copy(staged(numbered, "numbered-documents")).select("doc.*")
+
+
 def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicate documents that each document belongs to."""
     return near_copy_classes(read_table(spark, tables_dir, "documents"))
