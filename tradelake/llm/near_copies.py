@@ -289,15 +289,17 @@ def near_copy_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     groups = connected_components(candidate_links(sets, percent))
     roots = connected_components(set_links(sets, groups, percent))
     linked = sets.select("signature", "node").join(roots, "node").groupBy("signature").agg(F.min("root").alias("root"))
+    # Stored first, these sides leave the joins free to split a class that holds many rows.
+    linked = staged(linked, "linked-signatures")
     # Equal sets share a signature; linked sets share a root.
     classes = documents.join(linked, "signature", "left").withColumn(
         "class", F.when(F.col("may_link"), F.coalesce(F.col("root").cast("string"), F.hex("signature")))
     )
     classes = staged(classes.select("doc_id", "n_shingles", "class"), "near-copy-classes")
-    smallest = classes.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return classes.join(smallest, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    classed = classes.filter("class is not null")
+    smallest = staged(classed.groupBy("class").agg(F.min("doc_id").alias("component_id")), "class-ids")
+    classed = classed.join(smallest, "class").select("doc_id", "n_shingles", "component_id")
+    return classed.union(classes.filter("class is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:
