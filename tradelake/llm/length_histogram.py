@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelake.llm.text import read_table
+from tradelake.llm.text import read_table, staged
 from tradelake.llm.tokens import default_tokenizer, encoder
 
 # Lengths summed together before the suffix sums within each block.
@@ -78,4 +78,5 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 def run_context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document length as context limit: documents over it, and tokens kept and cut."""
-    return context_limits(length_histogram(read_table(spark, tables_dir, "documents"), default_tokenizer()))
+    histogram = length_histogram(read_table(spark, tables_dir, "documents"), default_tokenizer())
+    return context_limits(staged(histogram, "length-histogram"))  # read twice, so texts are encoded once
