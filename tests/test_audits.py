@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import duck, same_rows, tables
+from stored_tables import duck, same_rows, tables
 from tradelake.plans import table_jobs as T
 
 

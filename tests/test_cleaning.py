@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from stored_tables import tables
 from tradelake.operators.cleaning import (
     check_table,
     clean_customers,

@@ -1,4 +1,4 @@
-from conftest import tables
+from stored_tables import tables
 from tradelake.__main__ import main
 
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import tables
+from stored_tables import tables
 from tradelake.operators.coercion import coerce_with_defaults
 from tradelake.sources.csv_jobs import import_sellers_csv, replay_order_items
 from tradelake.sinks.topic import TopicFolder

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import duck, same_rows, tables
+from stored_tables import duck, same_rows, tables
 from tradelake.streaming.decode import DECODED_MESSAGES_SQL, bad_messages, decode_order_items, good_messages
 
 GOOD = (

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import duck, same_rows, tables
+from stored_tables import duck, same_rows, tables
 from tradelake.operators.incremental import (
     late_items,
     order_date_mark,

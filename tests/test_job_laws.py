@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import tables
+from stored_tables import tables
 from tradelake.operators.cleaning import clean_order_items, clean_user_accounts
 from tradelake.plans import jobs
 from tradelake.plans import table_jobs as T

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from stored_tables import tables
 from tradelake.plans import jobs
 from tradelake.plans.lake import SOURCE_ENTITIES, Lake
 from tradelake.plans.reports import GOLD_REPORTS, gold_reports
@@ -119,7 +119,7 @@ def test_replay_by_day_matches_brute_force(spark, scratch):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_load_summaries_match_duckdb(spark, folder):
-    from conftest import duck, same_rows
+    from stored_tables import duck, same_rows
     from tradelake.plans import table_jobs as T
     from tradelake.streaming import jobs as S
 
@@ -146,7 +146,7 @@ def test_daily_replay_appends_each_id_once_and_never_before_the_mark(spark):
 
 
 def test_published_report_rows_match_duckdb(spark):
-    from conftest import duck, same_rows
+    from stored_tables import duck, same_rows
     from tradelake.plans import table_jobs as T
     from tradelake.plans.reports import PUBLISHED_REPORT_ROWS_SQL
 

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from conftest import tables
+from stored_tables import tables
 from tradelake.operators.cleaning import clean_order_items
 from tradelake.plans import reports as R
 from tradelake.sources.files import read_table

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import duck, same_rows, tables
+from stored_tables import duck, same_rows, tables
 from tradelake.plans import reports as R
 
 # The worked example: silver rows chosen to hit every report rule.

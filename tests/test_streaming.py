@@ -3,7 +3,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import tables
+from stored_tables import tables
 from tradelake.operators.incremental import latest_message_rows
 from tradelake.plans.lake import Lake
 from tradelake.plans.reports import daily_sales
@@ -93,7 +93,7 @@ def test_quarantine_stream_splits_messages(spark):
 
 
 def test_live_daily_sales_matches_duckdb(spark):
-    from conftest import duck, same_rows
+    from stored_tables import duck, same_rows
 
     folder = tables("sf0.01")
     ok, n = same_rows(S.run_streaming_daily_sales(spark, folder), duck(folder), S.LIVE_DAILY_SALES_SQL)
