@@ -14,28 +14,30 @@ from tradelake.operators.cleaning import (
 from tradelake.operators.relational import dedupe_by_key, drop_incomplete, filter_valid_email, union_by_name
 from tradelake.operators.incremental import merge_by_key
 
-USERS = "user_id string, name string, email string"
+def test_load_check_counts_products_without_a_key(spark):
+    products = spark.read.parquet(f"{tables('odd')}/products.parquet")
+    row = check_table(products.drop("stock"), "products", ["product_id", "stock"], "product_id").first()
+    ids = [r[0] for r in products.select("product_id").collect()]
+    assert (row["missing_columns"], row["rows"], row["null_keys"]) == (["stock"], len(ids), ids.count(None))
 
 
-def test_check_table_reports_columns_and_rows(spark):
-    df = spark.createDataFrame([("1", "Alice", "a@x.test"), ("2", "Bob", "b@x.test")], USERS)
-    row = check_table(df, "users", ["user_id", "email", "phone"], "user_id").first()
-    assert (row["missing_columns"], row["rows"], row["null_keys"]) == (["phone"], 2, 0)
+def test_orders_without_a_voucher_are_incomplete(spark):
+    orders = spark.read.parquet(f"{tables('odd')}/order_headers.parquet")
+    vouchers = [r[0] for r in orders.select("voucher_code").collect()]
+    assert drop_incomplete(orders, ["voucher_code"]).count() == len(vouchers) - vouchers.count(None) < len(vouchers)
 
 
-def test_drop_incomplete(spark):
-    df = spark.createDataFrame([("1", "Alice", "a@x.test"), ("2", "Bob", None)], USERS)
-    assert drop_incomplete(df, ["email"]).count() == 1
+def test_one_seller_row_stays_per_id(spark):
+    sellers = spark.read.parquet(f"{tables('odd')}/sellers.parquet").filter("seller_id is not null")
+    kept = [r["seller_id"] for r in dedupe_by_key(sellers, ["seller_id"]).collect()]
+    everything = [r["seller_id"] for r in sellers.collect()]
+    assert sorted(kept) == sorted(set(everything)) and len(kept) < len(everything)
 
 
-def test_identical_rows_collapse(spark):
-    df = spark.createDataFrame([("1", "Alice", "a@x.test"), ("1", "Alice", "a@x.test")], USERS)
-    assert dedupe_by_key(df, ["user_id"]).count() == 1
-
-
-def test_email_without_at_is_dropped(spark):
-    df = spark.createDataFrame([("1", "Alice", "a@x.test"), ("2", "Bob", "bob.x.test")], USERS)
-    assert [r["user_id"] for r in filter_valid_email(df).collect()] == ["1"]
+def test_accounts_keep_only_addresses_with_an_at_sign(spark):
+    accounts = spark.read.parquet(f"{tables('odd')}/user_accounts.parquet")
+    expected = sorted(r["user_id"] for r in accounts.collect() if "@" in (r["email"] or ""))
+    assert sorted(r["user_id"] for r in filter_valid_email(accounts).collect()) == expected
 
 
 def test_clean_user_accounts(spark):
@@ -54,12 +56,13 @@ def test_clean_user_accounts(spark):
     assert out == {"1": ("Alice", "alice@x.test"), "2": (None, "bob@x.test"), "3": ("Cy", "\tcy@x.test")}
 
 
-def test_merge_keeps_one_row_per_key_delta_winning(spark):
-    base = spark.createDataFrame([(1, "a", 2020), (2, "b", 2021)], "raceid long, name string, year long")
-    delta = spark.createDataFrame([(2, "b2", 2022), (3, "c", 2023)], "raceid long, name string, year long")
-    merged = {r["raceid"]: r["name"] for r in merge_by_key(base, delta, ["raceid"]).collect()}
-    assert merged == {1: "a", 2: "b2", 3: "c"}
-    assert union_by_name(base, delta).count() == 4
+def test_a_product_feed_replaces_prices_and_adds_products(spark):
+    columns = "product_id string, price double, stock int"
+    stored = spark.createDataFrame([("P1", 9.5, 4), ("P2", 20.0, 0)], columns)
+    feed = spark.createDataFrame([("P2", 18.0, 7), ("P3", 3.25, 1)], columns)
+    merged = sorted(map(tuple, merge_by_key(stored, feed, ["product_id"]).collect()))
+    assert merged == [("P1", 9.5, 4), ("P2", 18.0, 7), ("P3", 3.25, 1)]
+    assert union_by_name(stored, feed.select("stock", "price", "product_id")).filter("product_id = 'P2'").count() == 2
 
 
 def test_clean_order_items_rules(spark):

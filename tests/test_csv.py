@@ -4,7 +4,7 @@ from stored_tables import tables
 from tradelake.operators.coercion import coerce_with_defaults
 from tradelake.sources.csv_jobs import import_sellers_csv, replay_order_items
 from tradelake.sinks.topic import TopicFolder
-from tradelake.sources.files import read_table
+from tradelake.sources.files import csv_scan, csv_text_scan, read_table
 from tradelake.streaming.decode import decode_order_items
 
 
@@ -43,3 +43,18 @@ def test_replay_round_trips_through_decoding(spark, scratch):
     assert str(decoded[1]["order_date"]) == "2025-01-02"
     assert decoded[2]["order_id"] == 0 and decoded[2]["product_id"] == "" and decoded[2]["is_campaign"] is True
     assert decoded[2]["order_date"] is None
+
+
+def test_a_second_replay_keeps_the_first(spark, scratch):
+    spark.createDataFrame([("1", "10")], "order_item_id string, order_id string").write.option("header", True).csv(f"{scratch}/items_csv")
+    target = TopicFolder(f"{scratch}/topic")
+    assert [replay_order_items(spark, f"{scratch}/items_csv", target).count() for _ in range(2)] == [1, 2]
+
+
+def test_quotes_commas_and_outer_spaces_are_read_as_written(spark, scratch):
+    # Made-up shop names in standard CSV quoting.
+    lines = ["shop_name,city", '"ACME ""Best"", Shop"," Rome "', "  plain ,x"]
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(f"{scratch}/shops")
+    expected = [('ACME "Best", Shop', " Rome "), ("  plain ", "x")]
+    assert [tuple(r) for r in csv_text_scan(spark, f"{scratch}/shops").collect()] == expected
+    assert [tuple(r) for r in csv_scan(spark, f"{scratch}/shops", "shop_name string, city string").collect()] == expected

@@ -23,12 +23,9 @@ def import_sellers_csv(spark: SparkSession, path: str) -> DataFrame:
 def replay_order_items(spark: SparkSession, path: str, target: KafkaTopic | TopicFolder) -> DataFrame:
     """Publish each CSV row as one unkeyed JSON message, typed as the consumer expects.
 
-    Returns the published messages (``key``, ``value``) read back when the
-    target is a topic folder, or as sent for a Kafka topic.
+    Messages already on the topic stay.  Returns all its messages (``key``, ``value``) when the
+    target is a topic folder, and those sent for a Kafka topic.
     """
     messages = as_messages(import_order_item_csv(spark, path), list(ORDER_ITEM_COLUMNS))
-    if isinstance(target, TopicFolder):
-        messages.write.mode("overwrite").parquet(target.path)
-        return spark.read.parquet(target.path)
     topic_publish(messages, target)
-    return messages
+    return spark.read.parquet(target.path) if isinstance(target, TopicFolder) else messages

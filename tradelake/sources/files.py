@@ -35,7 +35,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     such as phone numbers keeps its leading zeros); without it types are
     inferred.
     """
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"')
     if schema is not None:
         return reader.schema(schema).option("mode", "PERMISSIVE").csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -43,4 +43,4 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 def csv_text_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV by header name with every field as text (empty fields read as null)."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
