@@ -74,3 +74,13 @@ def test_quarantine_matches_duckdb(spark):
         df = bad_messages(spark.read.parquet(f"{tables(folder)}/item_messages.parquet"))
         ok, n = same_rows(df, duck(tables(folder)), QUARANTINE_SQL)
         assert ok and n > 0
+
+
+def test_text_that_is_not_strict_json_gives_nulls(spark):
+    # Made-up faulty payloads: single quotes, bare and quoted NaN and infinity.
+    whole = ["{'order_item_id': 5}", '{"order_item_id": 5, "line_total": NaN}']
+    field = ['{"order_item_id": 5, "line_total": "NaN"}', '{"order_item_id": 5, "line_total": "Infinity"}']
+    messages = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(whole + field)], "offset bigint, value binary")
+    rows = decode_order_items(messages, keep=("offset",)).orderBy("offset").collect()
+    assert [r["line_total"] for r in rows] == [None] * 4
+    assert [r["order_item_id"] for r in rows] == [None, None, 5, 5]

@@ -56,7 +56,8 @@ def payload_schema(schema: T.StructType, all_variant: bool = False) -> T.StructT
 
 def parse_payload(value: str | Column, schema: T.StructType, all_variant: bool = False) -> Column:
     """The payload parsed against ``schema`` (see :func:`payload_schema`)."""
-    return F.from_json(payload_text(value), payload_schema(schema, all_variant), {"columnNameOfCorruptRecord": CORRUPT})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT}
+    return F.from_json(payload_text(value), payload_schema(schema, all_variant), strict)
 
 
 def typed_text(node: Column) -> Column:
