@@ -26,6 +26,16 @@ PAYLOADS = [
     (10, GOOD.replace('"quantity":2', '"quantity":3000000000'), "wrong_type"),
     (11, GOOD.replace('"item_status":"Cancelled "', '"item_status":null'), None),
     (12, "[1, 2]", "not_json"),
+    (13, GOOD + " and more", "not_json"),
+    (14, GOOD + GOOD, "not_json"),
+    (15, GOOD + "," + GOOD, "not_json"),
+    (16, GOOD.replace('"', "'"), "not_json"),
+    (17, GOOD.replace('"line_total":19.0', '"line_total":NaN'), "not_json"),
+    (18, GOOD.replace('"line_total":19.0', '"line_total":"NaN"'), "wrong_type"),
+    (19, " " + GOOD + "\n", None),
+    (20, "", "not_json"),
+    (21, "null", "not_json"),
+    (22, "17", "not_json"),
 ]
 
 
@@ -51,7 +61,16 @@ def test_decoding_rules(spark):
     assert out[7]["quantity"] is None and out[7]["line_total"] == 19.0
     assert out[9]["product_id"] is None
     assert out[10]["quantity"] is None
-    assert all(v is None for v in out[12].asDict().values())
+    for n in (12, 13, 14, 15, 16, 17, 20, 21, 22):
+        assert all(v is None for v in out[n].asDict().values()), PAYLOADS[n]
+    assert out[18]["line_total"] is None and out[18]["order_id"] == 7
+    assert out[19].asDict() == first.asDict()
+
+
+def test_filtered_rows_are_parsed_once(spark):
+    decoded = decode_order_items(messages(spark)).filter("order_date >= '2025-12-01' and order_item_id is not null")
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
 
 
 def test_quarantine_reasons(spark):

@@ -4,8 +4,9 @@ Payloads are decoded with ``from_json`` against the item schema.  Numbers
 and flags are read typed, which gives null for a quoted number, a fraction in
 an integer field or an overflow while the other fields still decode.  Text
 fields are read as VARIANT and kept only when their JSON type is a string,
-so a number never turns into text.  A corrupt-record column marks payloads
-that are not one JSON object; they decode to nulls, never to partial rows.
+so a number never turns into text.  The text is parsed as the inside of a JSON
+array, which must then hold exactly one object: cut-off payloads, several
+objects and trailing text decode to nulls, never to partial rows.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "__corrupt"
-
 # JSON kinds (as ``schema_of_variant`` names them) a column of each type accepts.
 _ACCEPTED_KINDS = {
     "bigint": ("BIGINT",),
@@ -46,18 +45,25 @@ def kind_accepted(kind: Column, data_type: T.DataType) -> Column:
 
 
 def payload_schema(schema: T.StructType, all_variant: bool = False) -> T.StructType:
-    """The ``from_json`` schema: text fields (or all fields) as VARIANT, plus the corrupt-record column."""
-    fields = [
-        T.StructField(f.name, T.VariantType() if all_variant or isinstance(f.dataType, T.StringType) else f.dataType)
-        for f in schema.fields
-    ]
-    return T.StructType([*fields, T.StructField(CORRUPT, T.StringType())])
+    """The ``from_json`` schema of one object: text fields (or all fields) as VARIANT."""
+    return T.StructType(
+        [
+            T.StructField(f.name, T.VariantType() if all_variant or isinstance(f.dataType, T.StringType) else f.dataType)
+            for f in schema.fields
+        ]
+    )
 
 
 def parse_payload(value: str | Column, schema: T.StructType, all_variant: bool = False) -> Column:
-    """The payload parsed against ``schema`` (see :func:`payload_schema`)."""
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT}
-    return F.from_json(payload_text(value), payload_schema(schema, all_variant), strict)
+    """A one-element array with the payload parsed against ``schema`` (see :func:`payload_schema`).
+
+    The element is null unless the payload is exactly one complete JSON object.  Being an array, the result can be
+    expanded with ``inline`` or ``transform``, and either keeps the optimizer from repeating the parse for each field.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    inside = F.concat(F.lit("["), payload_text(value), F.lit("]"))
+    objects = F.from_json(inside, T.ArrayType(payload_schema(schema, all_variant)), strict)
+    return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
 
 
 def typed_text(node: Column) -> Column:
@@ -65,16 +71,6 @@ def typed_text(node: Column) -> Column:
     return F.when(field_kind(node) == "STRING", F.variant_get(node, "$", "string"))
 
 
-def json_decode(value: str | Column, schema: T.StructType) -> Column:
-    """Decode a payload into a struct of ``schema``; unusable payloads give a struct of nulls."""
-    parsed = parse_payload(value, schema)
-    fields = []
-    for f in schema.fields:
-        col = parsed.getField(f.name)
-        fields.append((typed_text(col) if isinstance(f.dataType, T.StringType) else col).alias(f.name))
-    return F.struct(*fields)
-
-
 def json_encode(*columns: str | Column) -> Column:
-    """Serialise columns as one JSON object per row (null fields are omitted)."""
-    return F.to_json(F.struct(*columns))
+    """Serialise columns as one JSON object per row; null fields are written as JSON null."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake.functions.dates import parse_date
-from tradelake.functions.json import CORRUPT, field_kind, kind_accepted, parse_payload, typed_text
+from tradelake.functions.json import field_kind, kind_accepted, parse_payload, typed_text
 from tradelake.schemas import ORDER_ITEM_FIELDS, ORDER_ITEM_WIRE_SCHEMA
 
-_ITEM = "__item"
-
 
 def _sql_type(data_type) -> str:
     return data_type.simpleString()
@@ -32,10 +30,11 @@ def decode_order_items(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     named in ``keep`` (such as ``timestamp``, ``partition``, ``offset``) are
     carried along after the 18 item columns.
     """
-    parsed = messages.select(parse_payload("value", ORDER_ITEM_WIRE_SCHEMA).alias(_ITEM), *keep)
+    # Filters on the decoded columns stay above this expansion, so each payload is parsed once.
+    parsed = messages.select(F.inline(parse_payload("value", ORDER_ITEM_WIRE_SCHEMA)), *keep)
     cols = []
     for name, data_type in ORDER_ITEM_FIELDS:
-        col = F.col(f"{_ITEM}.{name}")
+        col = F.col(name)
         if isinstance(data_type, T.StringType):
             col = typed_text(col)
         if name == "order_date":
@@ -47,11 +46,6 @@ def decode_order_items(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 QUARANTINE_REASONS = ("null_value", "not_json", "missing_field", "wrong_type", "bad_date")
 
 
-def _ends_as_object(value: Column) -> Column:
-    """The text ends with the object's closing brace (JSON white space allowed after it)."""
-    return F.rtrim(F.regexp_replace(value.cast("string"), "[\\t\\r\\n]", " ")).endswith("}")
-
-
 def _field_problem(node: Column, data_type) -> Column:
     """0 = fine (or JSON null), 1 = absent, 2 = wrong JSON type or out of range."""
     kind = field_kind(node)
@@ -59,23 +53,12 @@ def _field_problem(node: Column, data_type) -> Column:
     return F.when(node.isNull(), 1).when((kind == "VOID") | fits, 0).otherwise(2)
 
 
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``body(v)`` with ``v`` computed once.
-
-    A one-element ``transform`` binds the value to a lambda variable, so the
-    parse is not repeated for each of the many field checks, not even after
-    the optimizer inlines the expression into a pushed-down filter.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _reason_of(item: Column, value: Column) -> Column:
     problems = F.array(*[_field_problem(item.getField(n), t) for n, t in ORDER_ITEM_FIELDS])
     date_text = typed_text(item.getField("order_date"))
-    unusable = item.isNull() | item.getField(CORRUPT).isNotNull() | ~_ends_as_object(value)
     return (
         F.when(value.isNull(), "null_value")
-        .when(unusable, "not_json")
+        .when(item.isNull(), "not_json")
         .when(F.array_contains(problems, 1), "missing_field")
         .when(F.array_contains(problems, 2), "wrong_type")
         .when(date_text.isNotNull() & (date_text != "") & parse_date(date_text).isNull(), "bad_date")
@@ -93,7 +76,8 @@ def quarantine_reason(value: str | Column = "value") -> Column:
     with every field as VARIANT.
     """
     raw = F.col(value) if isinstance(value, str) else value
-    return _bind(parse_payload(raw, ORDER_ITEM_WIRE_SCHEMA, all_variant=True), lambda item: _reason_of(item, raw))
+    parsed = parse_payload(raw, ORDER_ITEM_WIRE_SCHEMA, all_variant=True)
+    return F.element_at(F.transform(parsed, lambda item: _reason_of(item, raw)), 1)
 
 
 def with_quarantine_reason(messages: DataFrame) -> DataFrame:
