@@ -8,7 +8,7 @@
     python -m tradelake nightly     --tables /data/shop --lake /lake/shop
 
 ``--tables`` is a folder of ``<name>.parquet`` source tables; the incremental
-steps read the feeds ``customer_feed`` and ``product_feed`` from it and the
+steps read the feeds ``customer_feed``, ``product_feed`` and ``seller_feed`` from it and the
 order items the stream ingest committed to the lake's landing folder.
 """
 
@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _incoming(spark, args, lake):
     feeds = [read_table(spark, args.tables, n) for n in ("customer_feed", "product_feed")]
-    return (*feeds, landed_items(spark, lake.landing()))
+    return *feeds, landed_items(spark, lake.landing())
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -54,13 +54,15 @@ def main(argv: list[str] | None = None) -> None:
         query = ingest_order_stream(spark, TopicFolder(args.topic_folder), lake.landing(), lake.checkpoint("ingest"), trigger)
         run_until_done(query)
     elif args.job == "incremental":
-        jobs.incremental_load(spark, lake, *_incoming(spark, args, lake)).show(truncate=False)
+        sellers = read_table(spark, args.tables, "seller_feed")
+        jobs.incremental_load(spark, lake, *_incoming(spark, args, lake), sellers).show(truncate=False)
     elif args.job == "silver":
         jobs.build_silver(spark, lake, SILVER_ENTITIES).show(truncate=False)
     elif args.job == "gold":
         jobs.publish_gold(spark, lake, targets).show(truncate=False)
     else:
-        jobs.nightly_refresh(spark, lake, *_incoming(spark, args, lake), targets).show(truncate=False)
+        sellers = read_table(spark, args.tables, "seller_feed")
+        jobs.nightly_refresh(spark, lake, *_incoming(spark, args, lake), targets, sellers).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -21,9 +21,12 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     """Non-null keys found in two or more rows: copies (rows) and versions (distinct rows).
 
     Exact copies are first collapsed with a count (map-side combined), then
-    the distinct versions of each key are counted.
+    the distinct versions of each key are counted.  Only keys and row digests
+    are shuffled; the digest covers which columns are null, as the hash skips nulls.
     """
-    versions = df.filter(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    digest = F.xxhash64(*df.columns, nulls).alias("__digest")
+    versions = df.filter(F.col(key).isNotNull()).groupBy(key, digest).agg(F.count(F.lit(1)).alias("__copies"))
     return (
         versions.groupBy(key)
         .agg(F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("versions"))

@@ -92,7 +92,7 @@ def upsert_items(stored: DataFrame, decoded: DataFrame, key: str = "order_item_i
     rule); ``decoded`` additionally carries the message envelope.
     """
     item_columns = [c for c in decoded.columns if c not in MESSAGE_ORDER]
-    streamed = latest_message_rows(decoded, key)
+    streamed = require_keys(decoded, [key])
     stored_rows = require_keys(stored.withColumn("order_date", date_of(stored, "order_date")), [key])
     both = union_by_name(
         streamed.select(*item_columns, *MESSAGE_ORDER).withColumn(_SIDE, F.lit(1)),
@@ -100,7 +100,8 @@ def upsert_items(stored: DataFrame, decoded: DataFrame, key: str = "order_item_i
         .withColumns({c: F.lit(None).cast(decoded.schema[c].dataType) for c in MESSAGE_ORDER})
         .withColumn(_SIDE, F.lit(0)),
     )
-    return dedupe_by_key(both, [key], prefer=[F.col(_SIDE)], latest=True).select(*item_columns)
+    order = [F.col(c) for c in (_SIDE, *MESSAGE_ORDER)]
+    return dedupe_by_key(both, [key], prefer=order, latest=True).select(*item_columns)
 
 
 def late_items(stored: DataFrame, decoded: DataFrame, mark: dt.date | None, key: str = "order_item_id") -> DataFrame:

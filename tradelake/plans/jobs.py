@@ -37,7 +37,13 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> Da
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Shape a delta like the stored table: same columns, order and types (dates become yyyy-MM-dd text)."""
+    """Shape a delta like the stored table: same columns, order and types (dates become yyyy-MM-dd text).
+
+    A column that the stored table lacks is an error, so new fields of a feed are never lost unnoticed.
+    """
+    unknown = sorted(set(df.columns) - set(schema.names))
+    if unknown:
+        raise ValueError(f"the stored table has no column for {unknown}")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -110,10 +116,16 @@ def append_new_items(items: DataFrame, lake: Lake) -> DataFrame:
 
 
 def incremental_load(
-    spark: SparkSession, lake: Lake, customers: DataFrame, products: DataFrame, items: DataFrame
+    spark: SparkSession,
+    lake: Lake,
+    customers: DataFrame,
+    products: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame | None = None,
 ) -> DataFrame:
-    """Top up bronze with new customers, new products and streamed items from the stored mark.
+    """Top up bronze with new customers, products and sellers, and streamed items from the stored mark.
 
+    Without a seller feed the stored sellers stay as they are and have no row in the summary.
     A repeated run with the same input appends nothing.
     """
     appended = [
@@ -121,6 +133,8 @@ def incremental_load(
         ("products", append_new_keys(products, lake, "products").count()),
         ("order_items", append_new_items(items, lake).count()),
     ]
+    if sellers is not None:
+        appended.append(("sellers", append_new_keys(sellers, lake, "sellers").count()))
     return _summary(spark, appended, _APPENDED)
 
 
@@ -199,9 +213,10 @@ def nightly_refresh(
     products: DataFrame,
     items: DataFrame,
     targets: ReportTargets,
+    sellers: DataFrame | None = None,
 ) -> DataFrame:
     """Incremental load, silver rebuild and gold publishing, in that order, as one job."""
-    incremental_load(spark, lake, customers, products, items)
+    incremental_load(spark, lake, customers, products, items, sellers)
     build_silver(spark, lake)
     return publish_gold(spark, lake, targets)
 
