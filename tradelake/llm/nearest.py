@@ -6,6 +6,10 @@ looks into the buckets whose axes it lies nearest to over all tables, so most
 probes go to the tables where the query is closest to an axis.  The candidates
 found there are ranked by their exact inner product.
 
+Vectors are hashed in bands of similar length, so that a few long ones do not press all
+others into the same buckets.  A band small enough for one block is searched whole, and queries
+that still find too few neighbours are compared with every vector.
+
 Vectors meet in tasks by table and bucket.  A bucket that many vectors share is split into blocks
 of bounded size, each of which sees the bucket's queries.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -55,33 +60,52 @@ def _flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([np.array(c.flatten(), float).reshape(len(c), -1) for c in chunks if len(c)])
 
 
-def _hashed(tables: int, probe_share: float, longest: float, lift: bool):
+@dataclass(frozen=True)
+class Band:
+    """Vectors of similar length: the shortest is at least about half as long as the ``longest``."""
+
+    number: int
+    longest: float
+    lift: bool
+    whole: bool
+
+
+def _places(given: np.ndarray, query: np.ndarray, band: Band, tables: int, probe_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and the buckets of ``band`` they belong to: one a table for each vector, all probed ones for each query."""
+    if band.whole:
+        return np.arange(len(given)), np.zeros(len(given), int)
+    lifted = given / np.where(query, np.linalg.norm(given, axis=1), band.longest)[:, None]
+    if band.lift:  # an added component makes all lengths equal, so that a larger inner product is a smaller angle
+        lifted = np.column_stack([lifted, np.where(query, 0, np.sqrt(np.maximum(0, 1 - (lifted**2).sum(1))))])
+    turned = [rotated(lifted, t) for t in range(tables)]
+    sides = np.stack([np.concatenate([r, -r], axis=1) for r in turned], axis=1)
+    width = sides.shape[2]
+    own = np.argmax(sides[~query], axis=2) + width * np.arange(tables)
+    near = sides[query].reshape(query.sum(), tables * width)
+    probes = max(1, round(probe_share * tables * width))
+    picked = np.argpartition(-near, probes - 1, axis=1)[:, :probes]
+    rows = np.append(np.repeat(np.flatnonzero(~query), tables), np.repeat(np.flatnonzero(query), probes))
+    return rows, np.append(own.ravel(), picked.ravel())
+
+
+def _hashed(tables: int, probe_share: float, bands: list[Band]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            query = np.array(batch.column("query"), bool)
+            query, number = np.array(batch.column("query"), bool), np.array(batch.column("band"))
             given = _flat(batch.column("vector"))
-            lifted = given / np.where(query, np.linalg.norm(given, axis=1), longest)[:, None]
-            if lift:  # an added component makes all lengths equal, so that a larger inner product is a smaller angle
-                lifted = np.column_stack([lifted, np.where(query, 0, np.sqrt(np.maximum(0, 1 - (lifted**2).sum(1))))])
-            turned = [rotated(lifted, t) for t in range(tables)]
-            sides = np.stack([np.concatenate([r, -r], axis=1) for r in turned], axis=1)
-            buckets = np.argmax(sides, axis=2)
-            width = sides.shape[2]
-            row, table = np.nonzero(~query[:, None] & np.ones((1, tables), bool))
-            bucket = buckets[row, table]
-            near = sides[query].reshape(query.sum(), tables * width)
-            probes = max(1, round(probe_share * tables * width))
-            picked = np.argpartition(-near, probes - 1, axis=1)[:, :probes].ravel()
-            row = np.append(row, np.repeat(np.flatnonzero(query), probes))
-            places = np.append(table * width + bucket, picked)
-            for at in range(0, len(row), 20_000):
-                part = row[at : at + 20_000]
-                columns = [batch.column(c).take(pa.array(part)) for c in ("vec_id", "vector", "query")]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(places[at : at + 20_000]), *columns], names=["bucket", "vec_id", "vector", "query"]
-                )
+            for i, band in enumerate(bands):
+                members = np.flatnonzero(query | (number == band.number))
+                if not len(members):
+                    continue
+                row, bucket = _places(given[members], query[members], band, tables, probe_share)
+                for at in range(0, len(row), 20_000):
+                    part = pa.array(members[row[at : at + 20_000]])
+                    columns = [batch.column(c).take(part) for c in ("vec_id", "vector", "query")]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array((i << 32) + bucket[at : at + 20_000]), *columns], names=["bucket", "vec_id", "vector", "query"]
+                    )
 
     return run
 
@@ -117,29 +141,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int = NEIGHBOURS,
-    tables: int = TABLES,
-    probe_share: float = PROBE_SHARE,
-    block_vectors: int = BLOCK_VECTORS,
-) -> DataFrame:
-    """For each row of ``queries`` its ``k`` nearest rows of ``vectors`` by inner product, itself (the same ``vec_id``) left out.
-
-    Both need ``vec_id`` and ``embedding``, of one length throughout; other columns are ignored.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``.  Vectors that are null, zero or hold null or non-finite components take no part.  Ties go to the smaller ``vec_id``; repeated rows count once.
-    No rows, or no queries, give none.
-    """
-    sides = [usable_vectors(queries).withColumn("query", F.lit(True)), usable_vectors(vectors).withColumn("query", F.lit(False))]
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    shortest, longest = sides[1].agg(F.min(norm), F.max(norm)).first()
-    longest = longest or 1.0
-    hash_all = _hashed(tables, probe_share, longest, lift=(shortest or 1.0) < 0.999 * longest)
-    hashed = staged(
-        sides[0].union(sides[1]).mapInArrow(hash_all, "bucket bigint, vec_id bigint, vector array<double>, query boolean"),
-        "hashed-vectors",
-    )
+def _best_pairs(hashed: DataFrame, k: int, block_vectors: int) -> DataFrame:
+    """The ``k`` best vectors that each query meets in its buckets: ``query_id``, ``rank``, ``vec_id`` and ``score``."""
     # Queries and vectors of a bucket are both cut into blocks, and every two blocks meet in a group of their own.
     count = {side: F.ceil(F.count_if(F.col("query") == side) / block_vectors).cast("int") for side in (True, False)}
     blocks = hashed.groupBy("bucket").agg(count[True].alias("query_blocks"), count[False].alias("vector_blocks"))
@@ -158,6 +161,43 @@ def nearest_neighbours(
     return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def nearest_neighbours(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = NEIGHBOURS,
+    tables: int = TABLES,
+    probe_share: float = PROBE_SHARE,
+    block_vectors: int = BLOCK_VECTORS,
+) -> DataFrame:
+    """For each row of ``queries`` its ``k`` nearest rows of ``vectors`` by inner product, itself (the same ``vec_id``) left out.
+
+    Both need ``vec_id`` and ``embedding``, of one length throughout; other columns are ignored.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
+    ``score``; a query has fewer than ``k`` rows only if there are no more vectors.  Vectors that are null, zero or hold null or non-finite components
+    take no part.  Ties go to the smaller ``vec_id``; repeated rows count once.  No rows, or no queries, give none.
+    """
+    asked, known = usable_vectors(queries), usable_vectors(vectors)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    longest = known.agg(F.max(norm)).first()[0] or 1.0
+    # The margin keeps vectors of equal length, but for rounding, in one band.
+    known = known.withColumn("band", F.floor(F.log2(F.lit(1.001 * longest) / norm)).cast("int"))
+    lengths = known.groupBy("band").agg(F.min(norm).alias("shortest"), F.max(norm).alias("longest"), F.count("*").alias("n")).collect()
+    bands = [Band(r.band, r.longest, r.shortest < 0.999 * r.longest, r.n <= block_vectors) for r in sorted(lengths)]
+    both = asked.select("*", F.lit(-1).alias("band"), F.lit(True).alias("query")).union(known.withColumn("query", F.lit(False)))
+    hashed_type = "bucket bigint, vec_id bigint, vector array<double>, query boolean"
+    hashed = staged(both.mapInArrow(_hashed(tables, probe_share, bands), hashed_type), "hashed-vectors")
+    best = _best_pairs(hashed, k, block_vectors)
+    if all(band.whole for band in bands):
+        return best
+    best = staged(best, "near-vectors")
+    served = best.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = staged(asked.join(served, "vec_id", "left_anti"), "short-queries")
+    if short.isEmpty():
+        return best
+    one_bucket = [side.select(F.lit(0).cast("long").alias("bucket"), "vec_id", "vector", F.lit(q).alias("query")) for side, q in ((short, True), (known, False))]
+    again = _best_pairs(one_bucket[0].union(one_bucket[1]), k, block_vectors)
+    return best.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(again)
+
+
 def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     vectors = read_table(spark, tables_dir, "embeddings")
