@@ -115,14 +115,19 @@ def _ranked(k: int):
         query = np.array(table.column("query"), bool)
         ids, vectors = np.array(table.column("vec_id")), _flat(table.column("vector"))
         queries, found, scores = [], [], []
-        known, at = vectors[~query], ids[~query]
+        order = np.argsort(ids[~query], kind="stable")
+        known, at = vectors[~query][order], ids[~query][order]
+        starts = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else at
         for i in np.flatnonzero(query) if len(known) else ():
             rough = np.where(at == ids[i], -np.inf, known @ vectors[i])
-            cut = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
+            by_id = np.maximum.reduceat(rough, starts) if len(starts) < len(at) else rough
+            cut = np.partition(by_id, -k)[-k] if len(by_id) > k else -np.inf
             near = np.flatnonzero((rough >= cut - 1e-9 * max(1, abs(cut)) if np.isfinite(cut) else True) & (at != ids[i]))
             # Summed row by row, equal vectors get equal scores, and ties go to the smaller id.
             score = (known[near] * vectors[i]).sum(1)
-            best = np.lexsort((at[near], -score))[:k]
+            best = np.lexsort((at[near], -score))
+            # Of repeated ids only the best row takes a place.
+            best = best[np.sort(np.unique(at[near][best], return_index=True)[1])][:k]
             queries.append(ids[i])
             found.append(at[near][best])
             scores.append(score[best])
