@@ -42,6 +42,20 @@ def test_license_notices():
     assert labels(mit.replace("without restriction", "with restrictions")) == []
 
 
+def test_full_texts_run_to_their_end():
+    for label in ("mit-text", "isc-text", "bsd-text", "bsd-advertising-text"):
+        text = re.sub(r"<<var \d+>>", "the authors", TEMPLATES[label][0])
+        whole = re.sub(r"<<(opt|end)>>", "", text.split("<<opt>><<opt>> 3.<<end>> The name")[0].split("<<opt>><<opt>> 4.<<end>> The name")[0])
+        if label.startswith("bsd"):
+            whole += text[text.index(" THIS SOFTWARE IS PROVIDED") :]
+        assert [x[0] for x in labels(whole)] == [label]
+        assert labels(whole.replace("IN NO EVENT SHALL", "IN SOME EVENTS SHALL")) == []
+        assert labels(whole.rsplit(" ", 1)[0]) == []
+    mit = re.sub(r"<<.*?>>", "", TEMPLATES["mit-text"][0].replace("<<var 6>>", "this program"))
+    added = mit.replace("THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil. THE SOFTWARE IS PROVIDED")
+    assert labels(mit) and added != mit and labels(added) == []
+
+
 def test_odd_and_missing_rows(spark):
     assert find_licenses(odd_documents(spark)).count() == odd_documents(spark).count()
     assert find_licenses(no_documents(spark)).count() == 0

@@ -32,7 +32,30 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices and full texts of public licenses.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met:<<opt>> 1.<<end>> Redistributions of source code must retain the above copyright notice,"
+    " this list of conditions and the following disclaimer.<<opt>> 2.<<end>> Redistributions in binary form must reproduce"
+    " the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other"
+    " materials provided with the distribution."
+)
+# The clause on endorsement, in either of its wordings, with its number.
+_BSD_ENDORSEMENT = (
+    "<<opt>><<opt>> {0}.<<end>> Neither the name <<var 20>> nor the names of <<var 8>> may be used to endorse or promote"
+    " products derived from this software without specific prior written permission.<<end>>"
+    "<<opt>><<opt>> {0}.<<end>> The name <<var 20>> may not be used to endorse or promote products derived"
+    " from this software without specific prior written permission.<<end>>"
+)
+_BSD_DISCLAIMER = (
+    " THIS SOFTWARE IS PROVIDED BY <<var 20>> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE"
+    " IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var 20>> BE"
+    " LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,"
+    " PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON"
+    " ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY"
+    " WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+# Notices and full texts of public licenses.  A full text runs to its last mandatory word, so added or changed terms are not accepted.
 TEMPLATES = {
     "apache-2.0": ["Licensed under the Apache License<<opt>>, Version<<end>> 2.0"],
     "gpl-2.0": [
@@ -54,17 +77,24 @@ TEMPLATES = {
         " distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished"
         " to do so, subject to the following conditions: The above copyright notice and this permission notice"
         "<<opt>> (including the next paragraph)<<end>> shall be included in all copies or substantial portions of the Software."
+        " THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE"
+        " WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<var 20>> BE"
+        " LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,"
+        " OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
     ],
     "isc-text": [
         "Permission to use, copy, modify, and<<opt>>/or<<end>> distribute this software for any purpose with or without fee is"
         " hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+        " THE SOFTWARE IS PROVIDED \"AS IS\" AND <<var 20>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE"
+        " INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var 20>> BE LIABLE FOR ANY SPECIAL,"
+        " DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,"
+        " WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR"
+        " PERFORMANCE OF THIS SOFTWARE."
     ],
-    "bsd-text": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-        " following conditions are met:<<opt>> 1.<<end>> Redistributions of source code must retain the above copyright notice,"
-        " this list of conditions and the following disclaimer.<<opt>> 2.<<end>> Redistributions in binary form must reproduce"
-        " the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other"
-        " materials provided with the distribution."
+    "bsd-text": [_BSD_CONDITIONS + _BSD_ENDORSEMENT.format(3) + _BSD_DISCLAIMER],
+    "bsd-advertising-text": [
+        _BSD_CONDITIONS + "<<opt>> 3.<<end>> All advertising materials mentioning features or use of this software must display the"
+        " following acknowledgement: This product includes software developed by <<var 30>>" + _BSD_ENDORSEMENT.format(4) + _BSD_DISCLAIMER
     ],
 }
 
