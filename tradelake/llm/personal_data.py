@@ -1,19 +1,20 @@
 """Finding and masking personal data, with patterns learned from the corpus itself.
 
 Fixed rules find e-mail addresses, IP addresses, card numbers and phone numbers.
-These are the seeds of a bootstrap: the words around them are lexical patterns,
-and Spark scores patterns and the identifiers they surround against each other
-over a few rounds.  Patterns that keep company with known identifiers then
-reveal unseen ones (account numbers, keys) in the same surroundings.
+These are the seeds of a bootstrap: the words around them are lexical patterns.
+Patterns that keep company with known identifiers reveal unseen ones (account
+numbers, keys) in the same surroundings, and those in turn vouch for the other
+patterns around them, round after round.
 
-Only patterns behind a fixed share of all seeds are used, so however large the corpus,
-their number is bounded and they can travel to every task.
+Patterns meet the places they may explain in Spark joins, so their number is not limited.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,11 +26,13 @@ from tradelake.llm.text import read_table, staged
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "id"
-ROUNDS = 3
-# A pattern must surround this share of all seed mentions, and be this reliable.
-MIN_SHARE = 1 / 2000
-MIN_SEEDS = 3
+# The bootstrap ends when a round discovers nothing, or after so many.
+ROUNDS = 8
+# A pattern must surround so many distinct trusted identifiers, and be this reliable.
+MIN_INSTANCES = 3
 MIN_SCORE = 0.7
+# A pattern is specific if at least this share of all its places in the texts holds identifiers.
+SPECIFIC = 0.5
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,7 +42,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?+[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IDENTIFIER = re.compile(r"(?<!\S)\S*[0-9]\S*")
 _AROUND = " \t\r\n.,;:!?\"'()[]{}<>"
-_CONTEXT = 60
+_WORD = re.compile(r"[^\W\d_]+")
+_CONTEXT = 100
+_CONTEXT_WORDS = 3
+# How often a pattern stands around ordinary words is estimated from one place in so many characters.
+_STEP = 512
+# Copies of one text are dealt over so many join keys.
+_SALTS = 32
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -79,11 +88,14 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _context(text: str, start: int, end: int) -> tuple[str, str]:
-    """The patterns around a span: the word before it and the word after it."""
-    before, after = text[max(0, start - _CONTEXT) : start].split(), text[end : end + _CONTEXT].split()
-    left, right = before[-1] if before else "", after[0] if after else ""
-    return "< " + left.strip(_AROUND).lower(), "> " + right.strip(_AROUND).lower()
+def _context(text: str, start: int, end: int) -> list[str]:
+    """The patterns around a span: the nearest one to three words before it (``< word``) and after it (``> word``)."""
+    low, high = max(0, start - _CONTEXT), min(len(text), end + _CONTEXT)
+    # A word that the window cuts is left out.
+    before = [m[0].lower() for m in _WORD.finditer(text, low, start) if m.start() > low or not low or not text[low - 1].isalpha()]
+    after = [m[0].lower() for m in _WORD.finditer(text, end, high) if m.end() < high or high == len(text) or not text[high].isalpha()]
+    left = ["< " + " ".join(before[-n:]) for n in range(1, min(_CONTEXT_WORDS, len(before)) + 1)]
+    return left + ["> " + " ".join(after[:n]) for n in range(1, min(_CONTEXT_WORDS, len(after)) + 1)]
 
 
 def unknown_identifiers(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
@@ -102,70 +114,122 @@ def unknown_identifiers(text: str, known: list[tuple[str, int, int]]) -> list[tu
     return found
 
 
+def _ordinary_words(text: str, spans: list[tuple[int, int, bool]]) -> Iterator[tuple[int, int, float]]:
+    """Some words outside ``spans``, each with the number of words it stands for."""
+    taken = sorted((a, b) for a, b, _ in spans)
+    done = 0
+    for at in range(zlib.crc32(text.encode()) % _STEP, len(text), _STEP):
+        if at < done or not text[at].isalpha():
+            continue
+        start = at
+        while start > done and text[start - 1].isalpha():
+            start -= 1
+        done = _WORD.match(text, at).end() if _WORD.match(text, at) else at + 1
+        i = bisect_right(taken, (done, 0))
+        if not i or taken[i - 1][1] <= start:
+            yield start, done, max(1.0, _STEP / (done - start))
+
+
+def _text_key(text: str) -> str:
+    return hashlib.blake2b(text.encode(), digest_size=16).hexdigest()
+
+
+_MENTION = "text_key string, start bigint, end bigint, instance string, seed boolean, places double, patterns array<string>"
+
+
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seeds and unknown identifiers with their patterns; ordinary words have no ``instance``."""
+    names = [c.split()[0] for c in _MENTION.split(", ")]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.float64(), pa.list_(pa.string())]
     for batch in batches:
         rows = []
         for value in batch.column("text"):
             text = value.as_py() or ""
             known = known_spans(text)
             spans = [(a, b, True) for _, a, b in known] + [(a, b, False) for a, b in unknown_identifiers(text, known)]
+            key = _text_key(text) if spans else None
             for a, b, seed in spans:
                 instance = hashlib.blake2b(text[a:b].lower().encode(), digest_size=8).hexdigest()
-                rows += [(instance, seed, pattern) for pattern in _context(text, a, b)]
-        columns = list(zip(*rows)) or [(), (), ()]
-        types = [pa.string(), pa.bool_(), pa.string()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["instance", "seed", "pattern"])
+                rows.append((key, a, b, instance, seed, 1.0, _context(text, a, b)))
+            rows += [(None, a, b, None, False, n, _context(text, a, b)) for a, b, n in _ordinary_words(text, spans)]
+        columns = list(zip(*rows)) or [()] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
 
+def _sides() -> list[Column]:
+    """The best trust among the patterns before and after an identifier."""
+    return [F.coalesce(F.max(F.when(F.col("pattern").startswith(c), F.col("trust"))), F.lit(0.0)).alias(n) for c, n in (("<", "left"), (">", "right"))]
 
-def learn_patterns(docs: DataFrame, rounds: int = ROUNDS, min_share: float = MIN_SHARE, min_score: float = MIN_SCORE) -> list[str]:
-    """Reliable patterns: words that stand before (``< word``) or after (``> word``) identifiers.
 
-    Seeds score 1.  In each round a pattern scores the mean over the distinct identifiers it surrounds (with one
-    unknown added), and every other identifier the mean over its patterns.  No seeds give no patterns.
+def learn_patterns(mentions: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE) -> DataFrame:
+    """Patterns around at least ``MIN_INSTANCES`` trusted identifiers: ``pattern``, ``trust`` and whether it is ``specific``.
+
+    Seeds are trusted.  In each round a pattern's trust is the share of trusted ones among the distinct identifiers it
+    surrounds (with one unknown added), and an identifier is discovered if the patterns on its two sides, taken as
+    independent evidence, reach ``min_score``.  No seeds give no patterns.
     """
-    mentions = docs.select("text").mapInArrow(_mentions, "instance string, seed boolean, pattern string")
-    graph = staged(mentions.groupBy("instance", "pattern").agg(F.max("seed").alias("seed"), F.count("*").alias("mentions")), "pattern-graph")
-    scores = graph.withColumn("score", F.col("seed").cast("double"))
-    of_pattern = None
+    places = mentions.select("instance", "seed", "places", F.explode("patterns").alias("pattern"))
+    graph = staged(places.filter("instance is not null").groupBy("instance", "pattern").agg(F.max("seed").alias("seed")), "pattern-graph")
+    trusted, discovered = graph.withColumn("trusted", F.col("seed")), 0
     for _ in range(rounds):
-        of_pattern = staged(
-            scores.groupBy("pattern").agg(
-                (F.sum("score") / (F.count("*") + 1)).alias("trust"),
-                F.sum(F.col("seed").cast("long")).alias("seeds"),
-            ),
-            "pattern-scores",
-        )
-        mean = graph.filter("not seed").join(of_pattern, "pattern").groupBy("instance").agg(F.avg("trust").alias("trust"))
-        scores = graph.join(mean, "instance", "left").withColumn(
-            "score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
-        )
-    total = graph.filter("seed").count()
-    good = of_pattern.filter((F.col("seeds") >= max(MIN_SEEDS, total * min_share)) & (F.col("trust") >= min_score))
-    return sorted(r.pattern for r in good.select("pattern").collect())  # at most 1 / min_share rows
-
-
-def _find(patterns: frozenset[str], schema: pa.Schema, mask: bool):
+        counts = trusted.groupBy("pattern").agg(F.count_if("trusted").alias("n"), F.count("*").alias("of"))
+        patterns = staged(counts.filter(F.col("n") >= MIN_INSTANCES).select("pattern", (F.col("n") / (F.col("of") + 1)).alias("trust")), "pattern-scores")
+        sides = graph.filter("not seed").join(patterns, "pattern").groupBy("instance").agg(*_sides())
+        new = staged(sides.filter(1 - (1 - F.col("left")) * (1 - F.col("right")) >= min_score).select("instance", F.lit(True).alias("new")), "discovered")
+        before, discovered = discovered, new.count()
+        if discovered <= before:
+            break
+        trusted = graph.join(new, "instance", "left").withColumn("trusted", F.col("seed") | F.coalesce("new", F.lit(False)))
+    held = F.sum(F.when(F.col("instance").isNotNull(), F.col("places")).otherwise(0.0))
+    shares = places.groupBy("pattern").agg((held / F.sum("places") >= SPECIFIC).alias("specific"))
+    return patterns.join(shares, "pattern")
+
+
+def learned_spans(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Per text with discovered identifiers its ``text_key`` and their ``learned`` spans.
+
+    An identifier counts if one specific pattern around it is trusted, or the mean of its two sides is.
+    """
+    mentions = staged(docs.select("text").mapInArrow(_mentions, _MENTION), "mentions")
+    patterns = staged(learn_patterns(mentions), "patterns")
+    unknown = mentions.filter("instance is not null and not seed").select("text_key", "start", "end", F.explode("patterns").alias("pattern"))
+    alone = F.max(F.col("specific") & (F.col("trust") >= min_score)).alias("alone")
+    good = unknown.join(patterns, "pattern").groupBy("text_key", "start", "end").agg(alone, *_sides())
+    good = good.filter(F.col("alone") | ((F.col("left") + F.col("right")) / 2 >= min_score))
+    span = F.struct(F.lit(LEARNED).alias("kind"), "start", "end")
+    return good.groupBy("text_key").agg(F.sort_array(F.collect_list(span)).alias("learned"))
+
+
+def _find(schema: pa.Schema):
+    """Adds the known spans, and the key under which a text's learned spans are found."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known, learned, texts = [], [], []
-            for value in batch.column("text"):
-                text = value.as_py()
-                spans = known_spans(text or "")
-                more = [
-                    (LEARNED, a, b)
-                    for a, b in (unknown_identifiers(text or "", spans) if patterns else ())
-                    if patterns.issuperset(_context(text, a, b))
-                ]
+            known, keys = [], []
+            for i, value in enumerate(batch.column("text")):
+                text = value.as_py() or ""
+                spans = known_spans(text)
                 known.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-                learned.append([{"kind": k, "start": a, "end": b} for k, a, b in more])
-                texts.append(masked(text, spans + more) if mask and text else text)
-            columns = {"known": known, "learned": learned, "text": texts}
+                # Texts without candidates get keys that match nothing and spread over all tasks.
+                keys.append(f"{_text_key(text)}-{i % _SALTS}" if unknown_identifiers(text, spans) else f"-{i}")
+            columns = {"known": known, "__key": keys}
             arrays = [pa.array(columns[f.name], f.type) if f.name in columns else batch.column(f.name) for f in schema]
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     return run
 
 
+def _mask(schema: pa.Schema):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [[(s["kind"], s["start"], s["end"]) for s in k + m] for k, m in zip(batch.column("known").to_pylist(), batch.column("learned").to_pylist())]
+            texts = [masked(t, s) if t and s else t for t, s in zip(batch.column("text").to_pylist(), spans)]
+            arrays = [pa.array(texts, f.type) if f.name == "text" else batch.column(f.name) for f in schema]
+            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+    return run
+
+
 def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
     """``text`` with every span replaced by its kind in brackets; of overlapping spans, the first one names all."""
     out, done = [], 0
@@ -185,11 +249,14 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), mas
     Spans are in code points, end exclusive.  Null and empty texts have none.  With ``mask``, a ``text`` in ``keep`` has its spans
     replaced.  Repeated rows each give a row; no rows give none.
     """
-    patterns = frozenset(learn_patterns(docs))
+    learned = learned_spans(docs).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    learned = learned.select(F.concat_ws("-", "text_key", "salt").alias("__key"), "learned")
     empty = F.array().cast(_SPANS)
     source = docs.select(*dict.fromkeys([*keep, "text"]))
-    schema = source.select(*keep, empty.alias("known"), empty.alias("learned")).schema
-    return source.mapInArrow(_find(patterns, to_arrow_schema(schema), mask), schema)
+    schema = source.select(*keep, empty.alias("known"), F.lit("").alias("__key")).schema
+    found = source.mapInArrow(_find(to_arrow_schema(schema)), schema).join(learned, "__key", "left")
+    found = found.select(*keep, "known", F.coalesce(F.col("learned").cast(_SPANS), empty).alias("learned"))
+    return found.mapInArrow(_mask(to_arrow_schema(found.schema)), found.schema) if mask and "text" in keep else found
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
