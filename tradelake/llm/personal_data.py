@@ -33,6 +33,8 @@ MIN_INSTANCES = 3
 MIN_SCORE = 0.7
 # A pattern is specific if at least this share of all its places in the texts holds identifiers.
 SPECIFIC = 0.5
+# Words before credentials and account numbers, which seldom stand near contacts, are trusted from the start.
+CUES = ("apikey", "iban", "passport", "passwd", "password", "secret", "token")
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -165,15 +167,17 @@ def learn_patterns(mentions: DataFrame, rounds: int = ROUNDS, min_score: float =
     """Patterns around at least ``MIN_INSTANCES`` trusted identifiers: ``pattern``, ``trust`` and whether it is ``specific``.
 
     Seeds are trusted.  In each round a pattern's trust is the share of trusted ones among the distinct identifiers it
-    surrounds (with one unknown added), and an identifier is discovered if the patterns on its two sides, taken as
-    independent evidence, reach ``min_score``.  No seeds give no patterns.
+    surrounds (with one unknown added; 1 for ``CUES``), and an identifier is discovered if the patterns on its two sides, taken as
+    independent evidence, reach ``min_score``.  Without seeds and cues there are no patterns.
     """
     places = mentions.select("instance", "seed", "places", F.explode("patterns").alias("pattern"))
     graph = staged(places.filter("instance is not null").groupBy("instance", "pattern").agg(F.max("seed").alias("seed")), "pattern-graph")
+    cue = F.col("pattern").isin([f"< {c}" for c in CUES])
     trusted, discovered = graph.withColumn("trusted", F.col("seed")), 0
     for _ in range(rounds):
         counts = trusted.groupBy("pattern").agg(F.count_if("trusted").alias("n"), F.count("*").alias("of"))
-        patterns = staged(counts.filter(F.col("n") >= MIN_INSTANCES).select("pattern", (F.col("n") / (F.col("of") + 1)).alias("trust")), "pattern-scores")
+        trust = F.when(cue, 1.0).otherwise(F.col("n") / (F.col("of") + 1)).alias("trust")
+        patterns = staged(counts.filter(cue | (F.col("n") >= MIN_INSTANCES)).select("pattern", trust), "pattern-scores")
         sides = graph.filter("not seed").join(patterns, "pattern").groupBy("instance").agg(*_sides())
         new = staged(sides.filter(1 - (1 - F.col("left")) * (1 - F.col("right")) >= min_score).select("instance", F.lit(True).alias("new")), "discovered")
         before, discovered = discovered, new.count()
@@ -181,7 +185,7 @@ def learn_patterns(mentions: DataFrame, rounds: int = ROUNDS, min_score: float =
             break
         trusted = graph.join(new, "instance", "left").withColumn("trusted", F.col("seed") | F.coalesce("new", F.lit(False)))
     held = F.sum(F.when(F.col("instance").isNotNull(), F.col("places")).otherwise(0.0))
-    shares = places.groupBy("pattern").agg((held / F.sum("places") >= SPECIFIC).alias("specific"))
+    shares = places.groupBy("pattern").agg((cue | (held / F.sum("places") >= SPECIFIC)).alias("specific"))
     return patterns.join(shares, "pattern")
 
 
