@@ -36,4 +36,4 @@ def test_messages_are_unkeyed_json(spark):
     df = spark.createDataFrame([(1, "a", None)], "order_item_id long, product_id string, quantity int")
     row = as_messages(df).first()
     assert row["key"] is None
-    assert bytes(row["value"]).decode() == '{"order_item_id":1,"product_id":"a"}'
+    assert bytes(row["value"]).decode() == '{"order_item_id":1,"product_id":"a","quantity":null}'

@@ -36,6 +36,11 @@ PAYLOADS = [
     (20, "", "not_json"),
     (21, "null", "not_json"),
     (22, "17", "not_json"),
+    (23, GOOD + "] junk", "not_json"),
+    (24, GOOD + ", " + GOOD + "] x", "not_json"),
+    (25, GOOD + "], [" + GOOD, "not_json"),
+    (26, GOOD + "]", "not_json"),
+    (27, GOOD + ', {"order_item_id":5}] x', "not_json"),
 ]
 
 
@@ -61,7 +66,7 @@ def test_decoding_rules(spark):
     assert out[7]["quantity"] is None and out[7]["line_total"] == 19.0
     assert out[9]["product_id"] is None
     assert out[10]["quantity"] is None
-    for n in (12, 13, 14, 15, 16, 17, 20, 21, 22):
+    for n in (12, 13, 14, 15, 16, 17, 20, 21, 22, 23, 24, 25, 26, 27):
         assert all(v is None for v in out[n].asDict().values()), PAYLOADS[n]
     assert out[18]["line_total"] is None and out[18]["order_id"] == 7
     assert out[19].asDict() == first.asDict()

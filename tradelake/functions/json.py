@@ -4,9 +4,10 @@ Payloads are decoded with ``from_json`` against the item schema.  Numbers
 and flags are read typed, which gives null for a quoted number, a fraction in
 an integer field or an overflow while the other fields still decode.  Text
 fields are read as VARIANT and kept only when their JSON type is a string,
-so a number never turns into text.  The text is parsed as the inside of a JSON
-array, which must then hold exactly one object: cut-off payloads, several
-objects and trailing text decode to nulls, never to partial rows.
+so a number never turns into text.  The text is parsed as the first element of a
+JSON array whose second element carries a hash of the text.  Only if the array holds
+these two was the text exactly one object: cut-off payloads, several objects, a stray
+bracket and trailing text decode to nulls, never to partial rows.
 """
 
 from __future__ import annotations
@@ -57,13 +58,22 @@ def payload_schema(schema: T.StructType, all_variant: bool = False) -> T.StructT
 def parse_payload(value: str | Column, schema: T.StructType, all_variant: bool = False) -> Column:
     """A one-element array with the payload parsed against ``schema`` (see :func:`payload_schema`).
 
-    The element is null unless the payload is exactly one complete JSON object.  Being an array, the result can be
+    The element is null unless the payload is exactly one complete JSON object.  ``schema`` needs a field of whole numbers.  Being an array, the result can be
     expanded with ``inline`` or ``transform``, and either keeps the optimizer from repeating the parse for each field.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    inside = F.concat(F.lit("["), payload_text(value), F.lit("]"))
-    objects = F.from_json(inside, T.ArrayType(payload_schema(schema, all_variant)), strict)
-    return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    text = payload_text(value)
+    mark = next(f.name for f in schema.fields if isinstance(f.dataType, T.LongType))
+    digest = F.xxhash64(text)
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{mark}":'), digest.cast("string"), F.lit("}]"))
+    elements = F.from_json(framed, T.ArrayType(payload_schema(schema, all_variant)), strict)
+
+    def only_object(found: Column) -> Column:
+        last = F.get(found, F.lit(1)).getField(mark)
+        seen = F.try_variant_get(last, "$", "bigint") if all_variant else last
+        return F.when((F.size(found) == 2) & (seen == digest), F.get(found, F.lit(0)))
+
+    return F.transform(F.array(elements), only_object)
 
 
 def typed_text(node: Column) -> Column:
