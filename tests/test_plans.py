@@ -72,3 +72,22 @@ def test_the_date_mark_reaches_the_scan_as_a_literal(spark, scratch):
     picked = rows_after_mark(spark.read.parquet(f"{scratch}/landing"), dt.date(2025, 1, 2))
     assert "GreaterThan(order_date,2025-01-02)" in plan(picked)
     assert [r[0] for r in picked.collect()] == [2]
+
+
+def test_a_small_delta_never_moves_the_stored_keys(spark, scratch):
+    from tradelake.operators.relational import new_records
+
+    spark.range(100_000).withColumnRenamed("id", "key").write.parquet(f"{scratch}/stored")
+    spark.range(99_990, 100_020).withColumnRenamed("id", "key").write.parquet(f"{scratch}/delta")
+    stored, delta = (spark.read.parquet(f"{scratch}/{n}") for n in ("stored", "delta"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+        fresh = new_records(delta, stored, ["key"])
+        text = plan(fresh)
+        assert fresh.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Stored keys are read right below the join that drops those the delta lacks.
+    join, below = text.split("LeftSemi")
+    assert join.splitlines()[-1].strip(" :+-").startswith("BroadcastHashJoin") and "Exchange" not in below.split("FileScan")[0]

@@ -98,3 +98,18 @@ def test_live_daily_sales_matches_duckdb(spark):
     folder = tables("sf0.01")
     ok, n = same_rows(S.run_streaming_daily_sales(spark, folder), duck(folder), S.LIVE_DAILY_SALES_SQL)
     assert ok and n > 0
+
+
+def test_a_timed_run_over_several_batches_equals_a_bounded_one(spark, scratch):
+    messages = spark.read.parquet(f"{tables('odd')}/item_messages.parquet")
+    messages.repartition(4).write.parquet(f"{scratch}/topic")
+    lake, source = Lake(f"{scratch}/lake"), TopicFolder(f"{scratch}/topic")
+    timed = {"processingTime": "1 second"}
+    query = ingest_order_stream(spark, source, lake.landing(), lake.checkpoint("i"), timed, max_files_per_trigger=1)
+    try:
+        query.processAllAvailable()
+        batches = query.lastProgress["batchId"]
+    finally:
+        query.stop()
+    assert batches >= 3
+    assert _same(landing_scan(spark, lake.landing()), decode_order_items(messages))

@@ -3,12 +3,10 @@
 from tradelake.functions.dates import as_date, is_silver_date_text, parse_date, utc_day
 from tradelake.functions.money import exact_money, money_out, ratio_half_up, round_money
 from tradelake.functions.text import lower_text, trim_spaces
-from tradelake.functions.logic import case_when
 
 
 __all__ = [
     "as_date",
-    "case_when",
     "exact_money",
     "is_silver_date_text",
     "lower_text",

@@ -96,8 +96,13 @@ def join_chain(fact: DataFrame, steps: Sequence[tuple[DataFrame, str]]) -> DataF
 
 
 def new_records(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Incoming rows whose key is not stored yet (a null key matches nothing, so it passes)."""
-    return incoming.join(stored.select(*keys), on=list(keys), how="left_anti")
+    """Incoming rows whose key is not stored yet (a null key matches nothing, so it passes).
+
+    Only stored keys that come in as well are compared.  A small delta reaches every task that reads stored keys, which then never move; its rows are read
+    twice, so store a delta that is dear to compute.
+    """
+    known = stored.select(*keys).join(incoming.select(*keys), on=list(keys), how="left_semi")
+    return incoming.join(known, on=list(keys), how="left_anti")
 
 
 def grouped_sum(df: DataFrame, keys: Sequence[str], value: Column, alias: str = "total") -> DataFrame:

@@ -37,7 +37,7 @@ from tradelake.plans.views import sql_over_views
 from tradelake.schemas import LOAD_KEYS, REQUIRED_COLUMNS
 from tradelake.session import run_folder
 from tradelake.sinks.files import parquet_overwrite
-from tradelake.sources.catalog import catalog_scan
+from tradelake.sources.catalog import catalog_scan, list_databases
 from tradelake.sources.files import parquet_scan, read_table
 from tradelake.streaming.decode import decode_order_items, decoded_messages_sql
 from tradelake.sinks.topic import TopicFolder
@@ -158,12 +158,14 @@ def run_items_from_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_items_from_mark_new_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "order_items")
     mark = order_date_mark(stored)
-    return rows_from_mark(decoded_messages(spark, tables_dir), mark, stored=stored, keys=["order_item_id"])
+    decoded = staged_messages(spark, tables_dir, _lake(spark, "new_items"))
+    return rows_from_mark(decoded, mark, stored=stored, keys=["order_item_id"])
 
 
 def run_late_items_skipped_by_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "order_items")
-    return late_items(stored, decoded_messages(spark, tables_dir), order_date_mark(stored))
+    decoded = staged_messages(spark, tables_dir, _lake(spark, "late_items"))
+    return late_items(stored, decoded, order_date_mark(stored))
 
 
 def run_stream_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,8 +267,9 @@ def run_publish_reports_external(spark: SparkSession, tables_dir: str) -> DataFr
     return jobs.publish_reports(spark, _reports_over_tables(spark, tables_dir), targets)
 
 
-def run_report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake = _lake(spark, "report_preview")
+def _publish_commission(spark: SparkSession, tables_dir: str, name: str) -> None:
+    """The commission report alone, as a catalog table."""
+    lake = _lake(spark, name)
     report = commission_by_product(*_read(spark, tables_dir, "order_items", "products"))
     targets = jobs.ReportTargets(
         database="gold",
@@ -274,9 +277,19 @@ def run_report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables={"commission_by_product": "commission_by_product"},
     )
     jobs.publish_reports(spark, {"commission_by_product": report}, targets)
+
+
+def run_report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _publish_commission(spark, tables_dir, "report_preview")
     return preview(catalog_scan(spark, "gold.commission_by_product"), 10)
 
 
+def run_list_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog's databases, after the commission report was published to one of them."""
+    _publish_commission(spark, tables_dir, "list_databases")
+    return list_databases(spark)
+
+
 def run_sql_over_silver_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver views named ``items``, ``customers``, ``products``, ``sellers`` answering a sales-by-city SQL."""
     items, customers, products, sellers = _read(spark, tables_dir, "order_items", "customers", "products", "sellers")

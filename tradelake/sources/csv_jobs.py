@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tradelake.operators.coercion import coerce_with_defaults
+from tradelake.operators.profiles import column_profiles
+from tradelake.plans.jobs import full_load
+from tradelake.plans.lake import Lake
 from tradelake.schemas import ORDER_ITEM_COLUMNS, SELLERS_SCHEMA
 from tradelake.sinks.topic import KafkaTopic, TopicFolder, as_messages, topic_publish
-from tradelake.sources.files import csv_scan, csv_text_scan
+from tradelake.sources.files import csv_scan, csv_text_scan, parquet_scan
 
 
 def import_order_item_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -29,3 +35,12 @@ def replay_order_items(spark: SparkSession, path: str, target: KafkaTopic | Topi
     messages = as_messages(import_order_item_csv(spark, path), list(ORDER_ITEM_COLUMNS))
     topic_publish(messages, target)
     return spark.read.parquet(target.path) if isinstance(target, TopicFolder) else messages
+
+
+def full_load_from_csv(spark: SparkSession, exports: Mapping[str, tuple[str, T.StructType]], lake: Lake) -> DataFrame:
+    """Load CSV exports (path and schema of each entity) into typed bronze folders, replacing earlier ones, and profile every column.
+
+    Text comes in as written, but for empty text, which is null.  A value or header that does not fit the schema fails the load.
+    """
+    full_load(spark, {entity: csv_scan(spark, path, schema, strict=True) for entity, (path, schema) in exports.items()}, lake)
+    return column_profiles({entity: parquet_scan(spark, lake.bronze(entity)) for entity in exports})

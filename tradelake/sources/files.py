@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 
@@ -28,19 +28,24 @@ def landing_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read CSV with a header.
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None, strict: bool = False) -> DataFrame:
+    """Read CSV with a header; quoted fields may hold commas, doubled quotes and line breaks.
 
-    With ``schema`` the declared types are used (no inference pass, and text
-    such as phone numbers keeps its leading zeros); without it types are
-    inferred.
+    With ``schema`` the declared types are used (no inference pass, and text such as phone numbers keeps its leading zeros); without it types are inferred.  A value that does not fit
+    its type is null, or with ``strict`` an error, as is a header that differs from the schema.
+
+    Since a line break may be part of a field, a file is read by one task; large exports should come in several files.
     """
-    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"')
-    if schema is not None:
-        return reader.schema(schema).option("mode", "PERMISSIVE").csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    reader = _csv_reader(spark).option("encoding", "UTF-8")
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(schema).option("mode", "FAILFAST" if strict else "PERMISSIVE").option("enforceSchema", not strict).csv(path)
 
 
 def csv_text_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV by header name with every field as text (empty fields read as null)."""
-    return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    return _csv_reader(spark).option("inferSchema", False).csv(path)
+
+
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True)
