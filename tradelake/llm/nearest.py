@@ -6,9 +6,11 @@ looks into the buckets whose axes it lies nearest to over all tables, so most
 probes go to the tables where the query is closest to an axis.  The candidates
 found there are ranked by their exact inner product.
 
+How many buckets a query looks into is measured: for a sample of the queries all vectors are searched, and
+the fewest buckets that hold the wanted share of their true neighbours are taken for all.
+
 Vectors are hashed in bands of similar length, so that a few long ones do not press all
-others into the same buckets.  A band small enough for one block is searched whole, and queries
-that still find too few neighbours are compared with every vector.
+others into the same buckets.  Queries that find too few neighbours are compared with every vector.
 
 Vectors meet in tasks by table and bucket.  A bucket that many vectors share is split into blocks
 of bounded size, each of which sees the bucket's queries.
@@ -28,9 +30,10 @@ from pyspark.sql import functions as F
 from tradelake.llm.text import read_table, staged
 
 NEIGHBOURS = 20
-TABLES = 8
-# The share of all buckets, over all tables, that a query looks into.
-PROBE_SHARE = 0.15
+TABLES = 16
+# The share of true neighbours to find, and the queries for which it is measured.
+RECALL = 0.95
+SAMPLE_QUERIES = 200
 BLOCK_VECTORS = 4096
 
 
@@ -67,22 +70,28 @@ class Band:
     number: int
     longest: float
     lift: bool
-    whole: bool
 
 
-def _places(given: np.ndarray, query: np.ndarray, band: Band, tables: int, probe_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and the buckets of ``band`` they belong to: one a table for each vector, all probed ones for each query."""
-    if band.whole:
-        return np.arange(len(given)), np.zeros(len(given), int)
+def _nearness(given: np.ndarray, query: np.ndarray, band: Band, tables: int) -> np.ndarray:
+    """How near each row lies to every signed axis of every table."""
     lifted = given / np.where(query, np.linalg.norm(given, axis=1), band.longest)[:, None]
     if band.lift:  # an added component makes all lengths equal, so that a larger inner product is a smaller angle
         lifted = np.column_stack([lifted, np.where(query, 0, np.sqrt(np.maximum(0, 1 - (lifted**2).sum(1))))])
     turned = [rotated(lifted, t) for t in range(tables)]
-    sides = np.stack([np.concatenate([r, -r], axis=1) for r in turned], axis=1)
-    width = sides.shape[2]
-    own = np.argmax(sides[~query], axis=2) + width * np.arange(tables)
-    near = sides[query].reshape(query.sum(), tables * width)
-    probes = max(1, round(probe_share * tables * width))
+    return np.stack([np.concatenate([r, -r], axis=1) for r in turned], axis=1)
+
+
+def _own_buckets(sides: np.ndarray) -> np.ndarray:
+    """The bucket of each vector in every table."""
+    return np.argmax(sides, axis=2) + sides.shape[2] * np.arange(sides.shape[1])
+
+
+def _places(given: np.ndarray, query: np.ndarray, band: Band, tables: int, probe_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and the buckets of ``band`` they belong to: one a table for each vector, all probed ones for each query."""
+    sides = _nearness(given, query, band, tables)
+    own = _own_buckets(sides[~query])
+    near = sides[query].reshape(query.sum(), tables * sides.shape[2])
+    probes = max(1, round(probe_share * near.shape[1]))
     picked = np.argpartition(-near, probes - 1, axis=1)[:, :probes]
     rows = np.append(np.repeat(np.flatnonzero(~query), tables), np.repeat(np.flatnonzero(query), probes))
     return rows, np.append(own.ravel(), picked.ravel())
@@ -166,40 +175,63 @@ def _best_pairs(hashed: DataFrame, k: int, block_vectors: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _in_one_bucket(queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Queries and vectors placed so that every query meets every vector."""
+    sides = [side.select(F.lit(0).cast("long").alias("bucket"), "vec_id", "vector", F.lit(q).alias("query")) for side, q in ((queries, True), (vectors, False))]
+    return sides[0].union(sides[1])
+
+
+def measured_probe_share(asked: DataFrame, known: DataFrame, bands: list[Band], k: int, tables: int, recall: float, block_vectors: int) -> float:
+    """The smallest share of all buckets that holds the share ``recall`` of the true neighbours of up to ``SAMPLE_QUERIES`` queries."""
+    sample = staged(asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_QUERIES), "sample-queries")
+    true = _best_pairs(_in_one_bucket(sample, known.select("vec_id", "vector")), k, block_vectors)
+    ends = sample.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked")).dropDuplicates(["query_id"])
+    pairs = true.join(ends, "query_id").join(known.dropDuplicates(["vec_id"]), "vec_id").select("asked", "vector", "band").collect()
+    ranks = []
+    for band in bands:
+        found = [r for r in pairs if r.band == band.number]
+        if found:
+            both = np.array([r.asked for r in found] + [r.vector for r in found], float)
+            sides = _nearness(both, np.arange(len(both)) < len(found), band, tables)
+            near, own = sides[: len(found)].reshape(len(found), -1), _own_buckets(sides[len(found) :])
+            best = np.take_along_axis(near, own, axis=1).max(axis=1)
+            ranks += ((near > best[:, None]).sum(axis=1) / near.shape[1] + 1 / near.shape[1]).tolist()
+    return float(np.quantile(ranks, recall, method="higher")) if ranks else 1.0
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = NEIGHBOURS,
     tables: int = TABLES,
-    probe_share: float = PROBE_SHARE,
+    probe_share: float | None = None,
+    recall: float = RECALL,
     block_vectors: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """For each row of ``queries`` its ``k`` nearest rows of ``vectors`` by inner product, itself (the same ``vec_id``) left out.
 
     Both need ``vec_id`` and ``embedding``, of one length throughout; other columns are ignored.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; a query has fewer than ``k`` rows only if there are no more vectors.  Vectors that are null, zero or hold null or non-finite components
-    take no part.  Ties go to the smaller ``vec_id``; repeated rows count once.  No rows, or no queries, give none.
+    take no part.  A query looks into ``probe_share`` of all buckets, or into as many as the wanted ``recall`` takes.  Ties go to the smaller ``vec_id``; repeated rows count once.  No rows, or no queries, give none.
     """
     asked, known = usable_vectors(queries), usable_vectors(vectors)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     longest = known.agg(F.max(norm)).first()[0] or 1.0
     # The margin keeps vectors of equal length, but for rounding, in one band.
     known = known.withColumn("band", F.floor(F.log2(F.lit(1.001 * longest) / norm)).cast("int"))
-    lengths = known.groupBy("band").agg(F.min(norm).alias("shortest"), F.max(norm).alias("longest"), F.count("*").alias("n")).collect()
-    bands = [Band(r.band, r.longest, r.shortest < 0.999 * r.longest, r.n <= block_vectors) for r in sorted(lengths)]
+    lengths = known.groupBy("band").agg(F.min(norm).alias("shortest"), F.max(norm).alias("longest")).collect()
+    bands = [Band(r.band, r.longest, r.shortest < 0.999 * r.longest) for r in sorted(lengths)]
+    if probe_share is None:
+        probe_share = measured_probe_share(asked, known, bands, k, tables, recall, block_vectors)
     both = asked.select("*", F.lit(-1).alias("band"), F.lit(True).alias("query")).union(known.withColumn("query", F.lit(False)))
     hashed_type = "bucket bigint, vec_id bigint, vector array<double>, query boolean"
     hashed = staged(both.mapInArrow(_hashed(tables, probe_share, bands), hashed_type), "hashed-vectors")
-    best = _best_pairs(hashed, k, block_vectors)
-    if all(band.whole for band in bands):
-        return best
-    best = staged(best, "near-vectors")
+    best = staged(_best_pairs(hashed, k, block_vectors), "near-vectors")
     served = best.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = staged(asked.join(served, "vec_id", "left_anti"), "short-queries")
     if short.isEmpty():
         return best
-    one_bucket = [side.select(F.lit(0).cast("long").alias("bucket"), "vec_id", "vector", F.lit(q).alias("query")) for side, q in ((short, True), (known, False))]
-    again = _best_pairs(one_bucket[0].union(one_bucket[1]), k, block_vectors)
+    again = _best_pairs(_in_one_bucket(short, known), k, block_vectors)
     return best.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(again)
 
 
