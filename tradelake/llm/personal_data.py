@@ -1,10 +1,9 @@
 """Finding and masking personal data, with patterns learned from the corpus itself.
 
-Fixed rules find e-mail addresses, IP addresses, card numbers and phone numbers.
-These are the seeds of a bootstrap: the words around them are lexical patterns.
-Patterns that keep company with known identifiers reveal unseen ones (account
-numbers, keys) in the same surroundings, and those in turn vouch for the other
-patterns around them, round after round.
+Fixed rules find e-mail addresses, IP addresses, card numbers and phone numbers.  Together with bank accounts whose check
+digits are right and long keys, which their form gives away too, these are the seeds of a bootstrap: the words around them are
+lexical patterns.  Patterns that keep company with known identifiers reveal unseen ones in the same surroundings, and those in
+turn vouch for the other patterns around them, round after round, until a round finds nothing new.
 
 Patterns meet the places they may explain in Spark joins, so their number is not limited.
 """
@@ -13,11 +12,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-import zlib
-from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,16 +26,11 @@ from tradelake.llm.text import read_table, staged
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "id"
-# The bootstrap ends when a round discovers nothing, or after so many.
-ROUNDS = 8
 # A pattern must surround so many distinct trusted identifiers, and be this reliable.
 MIN_INSTANCES = 3
 MIN_SCORE = 0.7
-# A pattern is specific if at least this share of all its places in the texts holds identifiers.
+# A pattern is specific if identifiers stand at this share of the places where its words occur.
 SPECIFIC = 0.5
-# Words before credentials and account numbers, which seldom stand near contacts, are trusted from the start.
-CUES = ("apikey", "iban", "passport", "passwd", "password", "secret", "token")
-
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # Possessive repeats and the look-behind give the plain patterns' matches in linear time.
@@ -44,11 +39,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?+[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IDENTIFIER = re.compile(r"(?<!\S)\S*[0-9]\S*")
 _AROUND = " \t\r\n.,;:!?\"'()[]{}<>"
+_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+_KEY = re.compile(r"(?=[0-9a-f]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,}", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT = 100
 _CONTEXT_WORDS = 3
-# How often a pattern stands around ordinary words is estimated from one place in so many characters.
-_STEP = 512
+# Bits that tell which words may be a pattern's while the texts are read.
+_FILTER_BITS = 2**22
 # Copies of one text are dealt over so many join keys.
 _SALTS = 32
 
@@ -116,33 +113,24 @@ def unknown_identifiers(text: str, known: list[tuple[str, int, int]]) -> list[tu
     return found
 
 
-def _ordinary_words(text: str, spans: list[tuple[int, int, bool]]) -> Iterator[tuple[int, int, float]]:
-    """Some words outside ``spans``, each with the number of words it stands for."""
-    taken = sorted((a, b) for a, b, _ in spans)
-    done = 0
-    for at in range(zlib.crc32(text.encode()) % _STEP, len(text), _STEP):
-        if at < done or not text[at].isalpha():
-            continue
-        start = at
-        while start > done and text[start - 1].isalpha():
-            start -= 1
-        done = _WORD.match(text, at).end() if _WORD.match(text, at) else at + 1
-        i = bisect_right(taken, (done, 0))
-        if not i or taken[i - 1][1] <= start:
-            yield start, done, max(1.0, _STEP / (done - start))
+def known_by_form(word: str) -> bool:
+    """Whether a word is a bank account number with right check digits, or a key of at least 32 hexadecimal digits, both figures and letters."""
+    if _ACCOUNT.fullmatch(word):
+        return int("".join(str(int(c, 36)) for c in word[4:] + word[:4])) % 97 == 1
+    return _KEY.fullmatch(word) is not None
 
 
 def _text_key(text: str) -> str:
     return hashlib.blake2b(text.encode(), digest_size=16).hexdigest()
 
 
-_MENTION = "text_key string, start bigint, end bigint, instance string, seed boolean, places double, patterns array<string>"
+_MENTION = "text_key string, start bigint, end bigint, instance string, seed boolean, known boolean, patterns array<string>"
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seeds and unknown identifiers with their patterns; ordinary words have no ``instance``."""
+    """Identifiers with their patterns: whether they are seeds, and ``known`` by the fixed rules."""
     names = [c.split()[0] for c in _MENTION.split(", ")]
-    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.float64(), pa.list_(pa.string())]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.bool_(), pa.list_(pa.string())]
     for batch in batches:
         rows = []
         for value in batch.column("text"):
@@ -150,43 +138,91 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = known_spans(text)
             spans = [(a, b, True) for _, a, b in known] + [(a, b, False) for a, b in unknown_identifiers(text, known)]
             key = _text_key(text) if spans else None
-            for a, b, seed in spans:
+            for a, b, by_rule in spans:
                 instance = hashlib.blake2b(text[a:b].lower().encode(), digest_size=8).hexdigest()
-                rows.append((key, a, b, instance, seed, 1.0, _context(text, a, b)))
-            rows += [(None, a, b, None, False, n, _context(text, a, b)) for a, b, n in _ordinary_words(text, spans)]
+                rows.append((key, a, b, instance, by_rule or known_by_form(text[a:b]), by_rule, _context(text, a, b)))
         columns = list(zip(*rows)) or [()] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
+@lru_cache(maxsize=2**16)
+def _word_hash(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word.lower().encode())
+
+
+def _sequence_hashes(words: list[str], n: int) -> np.ndarray:
+    """A hash for every ``n`` consecutive words."""
+    h = np.fromiter(map(_word_hash, words), np.uint64, len(words))
+    total = np.full(max(0, len(h) - n + 1), n, np.uint64)
+    for i in range(n):
+        total = (total ^ h[i : i + len(total)]) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(29)
+    return total.view(np.int64)
+
+
+def _pattern_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [p.split()[1:] for p in batch.column("pattern").to_pylist()]
+        hashes = [int(_sequence_hashes(w, len(w))[0]) for w in words]
+        yield pa.RecordBatch.from_arrays([batch.column("pattern"), pa.array(hashes, pa.int64())], names=["pattern", "words"])
+
+
+def _occurring(wanted):
+    """How often the ``wanted`` words occur in each batch of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = [np.zeros(0, np.int64)]
+            for value in batch.column("text"):
+                words = _WORD.findall(value.as_py() or "")
+                for n in range(1, _CONTEXT_WORDS + 1):
+                    hashes = _sequence_hashes(words, n)
+                    hits.append(hashes[wanted.value[hashes & (_FILTER_BITS - 1)]])
+            found, times = np.unique(np.concatenate(hits), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=["words", "times"])
+
+    return run
+
+
+def with_specificity(patterns: DataFrame, mentions: DataFrame, docs: DataFrame) -> DataFrame:
+    """``patterns`` with ``specific``: whether identifiers stand at the share ``SPECIFIC`` of all places in ``docs`` where their words occur."""
+    hashed = staged(patterns.select("pattern").mapInArrow(_pattern_hashes, "pattern string, words bigint"), "pattern-words")
+    # At most as many rows as the filter has bits.
+    bits = hashed.select(F.col("words").bitwiseAND(F.lit(_FILTER_BITS - 1)).alias("bit")).distinct().collect()
+    wanted = np.zeros(_FILTER_BITS, bool)
+    wanted[[r.bit for r in bits]] = True
+    counted = docs.select("text").mapInArrow(_occurring(docs.sparkSession.sparkContext.broadcast(wanted)), "words bigint, times bigint")
+    times = counted.groupBy("words").agg(F.sum("times").alias("times"))
+    held = mentions.select(F.explode("patterns").alias("pattern")).groupBy("pattern").agg(F.count("*").alias("held"))
+    shares = hashed.join(times, "words").join(held, "pattern").select("pattern", (F.col("held") / F.col("times") >= SPECIFIC).alias("specific"))
+    return patterns.join(shares, "pattern")
+
+
 def _sides() -> list[Column]:
     """The best trust among the patterns before and after an identifier."""
     return [F.coalesce(F.max(F.when(F.col("pattern").startswith(c), F.col("trust"))), F.lit(0.0)).alias(n) for c, n in (("<", "left"), (">", "right"))]
 
 
-def learn_patterns(mentions: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE) -> DataFrame:
-    """Patterns around at least ``MIN_INSTANCES`` trusted identifiers: ``pattern``, ``trust`` and whether it is ``specific``.
+def learn_patterns(mentions: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Patterns around at least ``MIN_INSTANCES`` trusted identifiers: ``pattern`` and ``trust``.
 
     Seeds are trusted.  In each round a pattern's trust is the share of trusted ones among the distinct identifiers it
-    surrounds (with one unknown added; 1 for ``CUES``), and an identifier is discovered if the patterns on its two sides, taken as
-    independent evidence, reach ``min_score``.  Without seeds and cues there are no patterns.
+    surrounds (with one unknown added), and an identifier is discovered if the patterns on its two sides, taken as
+    independent evidence, reach ``min_score``.  Rounds go on as long as they discover more.  Without seeds there are no patterns.
     """
-    places = mentions.select("instance", "seed", "places", F.explode("patterns").alias("pattern"))
-    graph = staged(places.filter("instance is not null").groupBy("instance", "pattern").agg(F.max("seed").alias("seed")), "pattern-graph")
-    cue = F.col("pattern").isin([f"< {c}" for c in CUES])
+    places = mentions.select("instance", "seed", F.explode("patterns").alias("pattern"))
+    graph = staged(places.groupBy("instance", "pattern").agg(F.max("seed").alias("seed")), "pattern-graph")
     trusted, discovered = graph.withColumn("trusted", F.col("seed")), 0
-    for _ in range(rounds):
+    while True:
         counts = trusted.groupBy("pattern").agg(F.count_if("trusted").alias("n"), F.count("*").alias("of"))
-        trust = F.when(cue, 1.0).otherwise(F.col("n") / (F.col("of") + 1)).alias("trust")
-        patterns = staged(counts.filter(cue | (F.col("n") >= MIN_INSTANCES)).select("pattern", trust), "pattern-scores")
+        patterns = counts.filter(F.col("n") >= MIN_INSTANCES).select("pattern", (F.col("n") / (F.col("of") + 1)).alias("trust"))
+        patterns = staged(patterns, "pattern-scores")
         sides = graph.filter("not seed").join(patterns, "pattern").groupBy("instance").agg(*_sides())
         new = staged(sides.filter(1 - (1 - F.col("left")) * (1 - F.col("right")) >= min_score).select("instance", F.lit(True).alias("new")), "discovered")
         before, discovered = discovered, new.count()
         if discovered <= before:
-            break
+            return patterns
         trusted = graph.join(new, "instance", "left").withColumn("trusted", F.col("seed") | F.coalesce("new", F.lit(False)))
-    held = F.sum(F.when(F.col("instance").isNotNull(), F.col("places")).otherwise(0.0))
-    shares = places.groupBy("pattern").agg((cue | (held / F.sum("places") >= SPECIFIC)).alias("specific"))
-    return patterns.join(shares, "pattern")
 
 
 def learned_spans(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -195,8 +231,8 @@ def learned_spans(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     An identifier counts if one specific pattern around it is trusted, or the mean of its two sides is.
     """
     mentions = staged(docs.select("text").mapInArrow(_mentions, _MENTION), "mentions")
-    patterns = staged(learn_patterns(mentions), "patterns")
-    unknown = mentions.filter("instance is not null and not seed").select("text_key", "start", "end", F.explode("patterns").alias("pattern"))
+    patterns = staged(with_specificity(learn_patterns(mentions), mentions, docs), "patterns")
+    unknown = mentions.filter("not known").select("text_key", "start", "end", F.explode("patterns").alias("pattern"))
     alone = F.max(F.col("specific") & (F.col("trust") >= min_score)).alias("alone")
     good = unknown.join(patterns, "pattern").groupBy("text_key", "start", "end").agg(alone, *_sides())
     good = good.filter(F.col("alone") | ((F.col("left") + F.col("right")) / 2 >= min_score))
