@@ -53,3 +53,10 @@ def test_odd_and_missing_rows(spark):
     assert keep_good(docs, labels).columns == docs.columns
     assert keep_good(no_documents(spark), labels).count() == 0
     assert keep_good(docs, labels.filter("false")).count() == docs.count()  # nothing learned, nothing rejected
+
+
+def test_repeated_documents_and_labels_change_nothing(spark):
+    corpus = made_up_corpus(spark)
+    docs, labels = corpus.drop("quality"), corpus.drop("text")
+    one, two = train_quality_model(docs, labels, 300), train_quality_model(docs.union(docs).union(docs), labels.union(labels), 300)
+    assert one.bias == two.bias and (one.vectors == two.vectors).all()

@@ -136,19 +136,22 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [features(t) for t in text_bytes(batch)]
         columns = [pa.array([r[i].tobytes() for r in rows], pa.binary()) for i in (0, 1)]
-        yield pa.RecordBatch.from_arrays([batch.column("quality"), *columns], names=["quality", "numbers", "values"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), *columns], names=["doc_id", "quality", "numbers", "values"])
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> FactorisationMachine:
     """A model of ``labels.quality`` (0 or 1; other values are ignored), from at most ``sample`` labelled documents.
 
-    The sample is drawn by a hash of the id and leaves out the held-out third.  Of repeated labels the larger counts.
+    The sample is drawn by a hash of the id and leaves out the held-out third.  Of repeated labels the larger counts, and
+    of repeated documents the one whose features come first.
     """
     usable = labels.filter(F.col("quality").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     # At most ``sample`` rows of two numbers, so small enough for every task.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), "text")
-    rows = rows.mapInArrow(_featured, "quality int, numbers binary, values binary").limit(2 * sample).collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
+    rows = rows.mapInArrow(_featured, "doc_id bigint, quality int, numbers binary, values binary")
+    # One row for each chosen id, so at most ``sample``.
+    rows = rows.groupBy("doc_id").agg(F.min(F.struct("quality", "numbers", "values")).alias("row")).select("row.*").collect()
     rows.sort(key=lambda r: bytes(r.numbers[:64]) + bytes(r["values"][:64]))
     found = [(np.frombuffer(r.numbers, np.int32), np.frombuffer(r["values"], np.float32)) for r in rows]
     return FactorisationMachine.trained(found, np.array([r.quality for r in rows], np.float64))
