@@ -1,7 +1,7 @@
 import re
 
 from corpus_rows import no_documents, odd_documents, stored_documents, stored_table
-from tradelake.llm.decontamination import benchmark_spans, drop_contaminated, find_benchmark_words
+from tradelake.llm.decontamination import BenchmarkWindows, benchmark_spans, drop_contaminated, find_benchmark_words
 
 
 def words(text):
@@ -56,3 +56,15 @@ def test_odd_and_missing_rows(spark):
     assert kept.columns == docs.columns and kept.count() == docs.count()
     assert drop_contaminated(docs, items.filter("false")).count() == docs.count()
     assert drop_contaminated(no_documents(spark), items).count() == 0
+
+
+def test_shared_windows_and_memory(spark):
+    items = [(r.item_id, r.text.encode()) for r in stored_table(spark, "benchmark").filter("text is not null").collect()]
+    windows = BenchmarkWindows(items, 10)
+    assert windows.automaton.get_stats()["total_size"] < 150 * sum(len(t) for _, t in items)
+    # Made-up items that share their opening.
+    opening = "one two three four five six seven eight nine ten"
+    few = BenchmarkWindows([(i, f"{opening} {end}".encode()) for i, end in enumerate("abca")] + [(0, opening.encode())], 10)
+    assert few.matches(f"zero {opening} b".encode().split())[1] == {0, 1, 2, 3}
+    assert few.matches("two three four five six seven eight nine ten a".encode().split())[1] == {0, 3}
+    assert few.matches(["ten".encode()])[1] == set() and BenchmarkWindows([(1, b" ")], 10).matches([b"ten"])[1] == set()

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -26,55 +27,87 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tradelake.llm.text import code_points, plain_words, read_table, staged, text_bytes, word_bounds
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 16 * 2**20
+# Benchmark text in one automaton, which takes about a hundred times as much memory.
+BLOCK_BYTES = 4 * 2**20
 
-_automata: dict[str, ahocorasick.Automaton] = {}
+_automata: dict[str, "BenchmarkWindows"] = {}
 
 
-def _automaton(block) -> ahocorasick.Automaton:
+class BenchmarkWindows:
+    """An Aho-Corasick automaton over words, each written as two letters from alphabets of their own.
+
+    A benchmark has few distinct words, so two letters tell them apart.  That takes a fraction of the memory of spelling them out, and no node has so
+    many children that finding the next one is slow.
+    """
+
+    def __init__(self, items: Iterable[tuple[int | None, bytes]], width: int):
+        texts = [(item_id, plain_words(text)) for item_id, text in items]
+        distinct = dict.fromkeys(w for _, words in texts for w in words)
+        letters = math.isqrt(len(distinct)) + 1
+        # The second letters are other ones than the first, so no match starts inside a word.
+        self.spelling = {w: chr(1 + i // letters) + chr(1 + letters + i % letters) for i, w in enumerate(distinct)}
+        # Width and items of each kind of window.  Windows of one item share an entry; those of several have their own.
+        self.entries: list[tuple[int, set]] = []
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for item_id, words in texts:
+            if not words:
+                continue
+            own, line = len(self.entries), self._spelled(words)
+            self.entries.append((min(width, len(words)), {item_id}))
+            for i in range(max(1, len(words) - width + 1)):
+                self._add(line[2 * i : 2 * (i + width)], own)
+        if len(self.automaton):
+            self.automaton.make_automaton()
+
+    def _spelled(self, words: list[bytes]) -> str:
+        """Two letters for each word; those of words that the benchmark lacks match nothing."""
+        return "".join(map(self.spelling.get, words, repeat("\0\0")))
+
+    def _add(self, window: str, own: int) -> None:
+        held, (width, item) = self.automaton.get(window, own), self.entries[own]
+        if held == own:
+            self.automaton.add_word(window, own)
+        elif len(self.entries[held][1]) > 1:
+            self.entries[held][1].update(item)
+        elif self.entries[held][1] != item:
+            self.automaton.add_word(window, len(self.entries))
+            self.entries.append((width, self.entries[held][1] | item))
+
+    def matches(self, words: list[bytes]) -> tuple[np.ndarray, set]:
+        """Numbers of the words inside a match, and the items that match."""
+        if not words or not len(self.automaton):
+            return np.empty(0, np.int64), set()
+        found = list(self.automaton.iter(self._spelled(words)))
+        if not found:
+            return np.empty(0, np.int64), set()
+        last, kinds = np.array(found, np.int64).T
+        last //= 2
+        widths = np.array([self.entries[k][0] for k in kinds])
+        depth = np.zeros(len(words) + 1, np.int64)
+        np.add.at(depth, last + 1 - widths, 1)
+        np.add.at(depth, last + 1, -1)
+        return np.flatnonzero(np.cumsum(depth[:-1])), set().union(*(self.entries[k][1] for k in set(kinds.tolist())))
+
+
+def _windows(block) -> BenchmarkWindows:
     """The automaton of a broadcast block, built once in each Python worker."""
     token, items, width = block.value
     if token not in _automata:
-        windows: dict[str, tuple[int, set]] = {}
-        for item_id, text in items:
-            words = plain_words(text)
-            for i in range(max(1, len(words) - width + 1) if words else 0):
-                key = " " + b" ".join(words[i : i + width]).decode("latin-1") + " "
-                windows.setdefault(key, (min(width, len(words)), set()))[1].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for key, value in windows.items():
-            automaton.add_word(key, value)
-        if windows:
-            automaton.make_automaton()
         _automata.clear()
-        _automata[token] = automaton
+        _automata[token] = BenchmarkWindows(items, width)
     return _automata[token]
 
 
-def _matches(words: list[bytes], automaton) -> tuple[np.ndarray, set]:
-    """Numbers of the words inside a match, and the items that match."""
-    line = b" " + b" ".join(words) + b" "
-    found = list(automaton.iter(line.decode("latin-1"))) if words and len(automaton) else []
-    if not found:
-        return np.empty(0, np.int64), set()
-    gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-    last = np.searchsorted(gaps, [end for end, _ in found])
-    depth = np.zeros(len(words) + 1, np.int64)
-    np.add.at(depth, last - [width for _, (width, _) in found], 1)
-    np.add.at(depth, last, -1)
-    return np.flatnonzero(np.cumsum(depth[:-1])), set().union(*(items for _, (_, items) in found))
-
-
 def _scan(block, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(block)
+        windows = _windows(block)
         for batch in batches:
             counts, hits, items = [], [], []
             for text, hit, item in zip(
                 text_bytes(batch), batch.column("hit_words").to_pylist(), batch.column("item_ids").to_pylist()
             ):
                 words = plain_words(text)
-                more, found = _matches(words, automaton)
+                more, found = windows.matches(words)
                 counts.append(len(words))
                 hits.append(np.union1d(hit, more).astype(np.int64) if hit else more)
                 items.append(sorted(found.union(item) - {None}))
