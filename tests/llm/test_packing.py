@@ -5,8 +5,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from corpus_rows import no_documents, odd_documents, stored_documents
-from tradelake.llm.length_histogram import context_limits, length_histogram
-from tradelake.llm.packing import pack_sequences, sequence_ids, token_pieces
+from tradelake.llm.length_histogram import at_limits, at_quantiles, context_limits, length_histogram
+from tradelake.llm.packing import GapCounts, pack_sequences, sequence_ids, token_pieces
 from tradelake.llm.sharding import assign_shards, write_shards
 from tradelake.llm.tokens import default_tokenizer, encoder
 
@@ -45,6 +45,26 @@ def test_sequences_give_every_document_back(spark):
     assert len(sequences) <= 1.02 * fewest + 1
 
 
+def test_each_piece_goes_where_the_squares_become_smallest():
+    lengths = np.random.default_rng(5).integers(1, 21, 400).tolist()
+    packer, gaps = GapCounts(20), {}
+
+    def squares(sequence, length):
+        after = [g - length * (s == sequence) for s, g in gaps.items()]
+        return sum(after.count(g) ** 2 for g in set(after) - {0})
+
+    for length in lengths:
+        fits = [s for s, g in gaps.items() if g >= length]
+        fewest = min((squares(s, length) for s in fits), default=None)
+        sequence, offset = packer.place(length)
+        if fits:
+            assert squares(sequence, length) == fewest
+        else:
+            assert sequence not in gaps
+        assert offset == 20 - gaps.get(sequence, 20)
+        gaps[sequence] = 20 - offset - length
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack_sequences(token_pieces(no_documents(spark), default_tokenizer())).count() == 0
 
@@ -62,6 +82,17 @@ def test_context_limits_equal_counting_each_limit(spark):
     assert context_limits(length_histogram(no_documents(spark), default_tokenizer())).count() == 0
 
 
+def test_any_limit_and_quantile(spark):
+    # Made-up lengths.
+    lengths = np.array([3] * 5 + [10] * 2 + [2_500] * 3 + [9_000])
+    histogram = spark.createDataFrame(list(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True)))), "n_tokens bigint, documents bigint")
+    table, limits = context_limits(histogram), [0, 1, 3, 4, 2_048, 4_096, 9_000, 10**6]
+    got = {tuple(r) for r in at_limits(table, limits + [4]).collect()}
+    assert got == {(n, int((lengths > n).sum()), int(np.minimum(lengths, n).sum())) for n in limits}
+    assert dict(map(tuple, at_quantiles(table, [0.0, 0.4, 0.5, 0.7, 1.0]).collect())) == {0.0: 3, 0.4: 3, 0.5: 10, 0.7: 2_500, 1.0: 9_000}
+    assert at_limits(table.filter("false"), limits).count() == 0
+
+
 def test_shards_fit_and_only_full_ones_split(spark):
     rows = [(i, "x" * (i % 97)) for i in range(3_000)] + [(7, "y" * 50)] * 400 + [(None, None), (9_999, "z" * 5_000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
@@ -88,3 +119,11 @@ def test_written_shards_hold_all_documents(spark, scratch):
     back = spark.read.parquet(scratch)
     assert back.drop("shard").exceptAll(docs).count() == 0 and back.count() == docs.count()
     assert back.select("shard").distinct().count() > 5
+
+
+def test_written_shards_hold_repeated_rows_and_rows_without_id(spark, scratch):
+    docs = spark.createDataFrame([(1, "a", "x")] * 3 + [(None, "b", "y"), (2, None, None)], "doc_id bigint, text string, shard string")
+    write_shards(docs, scratch, limit=1)
+    back = spark.read.parquet(scratch)
+    key = lambda r: (r.doc_id or 0, r.text or "")
+    assert sorted(map(key, back.collect())) == sorted(map(key, docs.collect()))

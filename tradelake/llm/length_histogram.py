@@ -47,7 +47,7 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
     One row per length that occurs, taken as the limit: ``documents`` of that length, ``documents_over`` (longer ones), ``share_within``
     (the quantile this length stands for), ``tokens_kept`` when longer texts are cut at the limit, and ``tokens_cut``.
-    For a limit between two rows, start from the row above it: every document over the limit loses the difference.
+    :func:`at_limits` answers limits between two rows.
     """
     sums = {"documents": F.sum("documents"), "tokens": F.sum(F.col("n_tokens") * F.col("documents"))}
     block = F.floor(F.col("n_tokens") / _BLOCK)
@@ -76,6 +76,31 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     )
 
 
+def at_limits(table: DataFrame, limits: list[int]) -> DataFrame:
+    """The answers of :func:`context_limits` (``table``) for any given ``limits``, whether or not a document has that length.
+
+    Returns ``context_limit``, ``documents_over`` and ``tokens_kept``, once for each distinct limit of 0 or more.  Between two lengths, documents over the lower one keep
+    the difference too.  An empty table gives no rows.
+    """
+    every = F.col("documents") + F.col("documents_over")
+    asked = F.explode(F.array(*map(F.lit, sorted(set(limits)))).cast("array<bigint>")).alias("asked")
+    rows = table.select(asked, "context_limit", "documents_over", "tokens_kept", every.alias("documents_from"))
+    below = F.col("context_limit") <= F.col("asked")
+    last = F.max(F.when(below, F.struct("context_limit", "documents_over", "tokens_kept"))).alias("last")
+    found = rows.groupBy("asked").agg(last, F.max("documents_from").alias("all"))
+    over = F.coalesce("last.documents_over", "all")  # below the shortest length all are over
+    more = F.col("asked") - F.coalesce("last.context_limit", F.lit(0))
+    kept = F.coalesce("last.tokens_kept", F.lit(0)) + over * more
+    return found.select(F.col("asked").alias("context_limit"), over.alias("documents_over"), kept.alias("tokens_kept"))
+
+
+def at_quantiles(table: DataFrame, shares: list[float]) -> DataFrame:
+    """For each distinct ``share`` from 0 to 1 the smallest ``context_limit`` that leaves at least that share of documents whole."""
+    asked = F.explode(F.array(*map(F.lit, sorted(set(shares)))).cast("array<double>")).alias("share")
+    rows = table.select(asked, "context_limit", "share_within").filter("share_within >= share")
+    return rows.groupBy("share").agg(F.min("context_limit").alias("context_limit"))
+
+
 def run_context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document length as context limit: documents over it, and tokens kept and cut."""
     histogram = length_histogram(read_table(spark, tables_dir, "documents"), default_tokenizer())

@@ -79,9 +79,9 @@ class GapCounts:
         """The sequence that takes a piece, and the piece's offset there."""
         left = np.flatnonzero(self.counts[length:])
         if len(left):
-            # Moving a sequence from gap g to gap g - length changes the sum by twice this difference, plus 2.
-            after = np.where(left == 0, -1, self.counts[left])  # a full sequence is no longer counted
-            left_over = int(left[np.argmin(after - self.counts[left + length])])
+            # Moving a sequence from gap g to gap g - length changes the sum by this difference, plus 2.
+            after = np.where(left == 0, -1, 2 * self.counts[left])  # a full sequence is no longer counted
+            left_over = int(left[np.argmin(after - 2 * self.counts[left + length])])
             gap = left_over + length
             self.counts[gap] -= 1
             sequence = self.open[gap].pop()

@@ -65,9 +65,16 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id"
 
 
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> None:
-    """Write ``docs``, whose ``doc_id`` must be unique and not null, to a new ``folder`` with a subfolder ``shard=<bits>`` per shard."""
-    shards = assign_shards(docs, limit).select("doc_id", F.concat(F.lit("b"), "shard").alias("shard"))
-    docs.join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(folder)
+    """Write every row of ``docs`` once to a new ``folder`` with a subfolder ``shard=<bits>`` per shard.
+
+    Rows are dealt by number, so ids may be null or repeated.  A column ``shard`` of ``docs`` gives way to the new one.
+    """
+    others = [c for c in docs.columns if c.lower() != "shard"]
+    numbered = docs.select(F.struct(*others).alias("doc"), "text", F.monotonically_increasing_id().alias("doc_id"))
+    numbered = staged(numbered, "numbered-documents")
+    shards = assign_shards(numbered, limit).select("doc_id", F.concat(F.lit("b"), "shard").alias("shard"))
+    dealt = numbered.join(shards, "doc_id").select("doc.*", "shard")
+    dealt.repartition("shard").write.partitionBy("shard").parquet(folder)
 
 
 def run_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
