@@ -7,10 +7,11 @@ from stored_tables import tables
 from tradelake.operators.incremental import latest_message_rows
 from tradelake.plans.lake import Lake
 from tradelake.plans.reports import daily_sales
+from tradelake.plans.table_jobs import decoded_messages
 from tradelake.sinks.topic import TopicFolder
 from tradelake.sources.files import landing_scan
 from tradelake.streaming import jobs as S
-from tradelake.streaming.decode import decode_order_items
+from tradelake.streaming.decode import bad_messages, decode_order_items
 from tradelake.streaming.ingest import ingest_order_stream, run_until_done
 
 
@@ -84,8 +85,6 @@ def test_live_daily_sales_equals_batch(spark):
 
 
 def test_quarantine_stream_splits_messages(spark):
-    from tradelake.streaming.decode import bad_messages
-
     folder = tables("odd")
     got = S.run_quarantine_bad_messages(spark, folder)
     messages = spark.read.parquet(f"{folder}/item_messages.parquet")
@@ -113,3 +112,17 @@ def test_a_timed_run_over_several_batches_equals_a_bounded_one(spark, scratch):
         query.stop()
     assert batches >= 3
     assert _same(landing_scan(spark, lake.landing()), decode_order_items(messages))
+
+
+def _in_several_files(spark, scratch):
+    """A folder of source tables whose messages lie in several files, and those messages."""
+    messages = spark.read.parquet(f"{tables('odd')}/item_messages.parquet")
+    messages.repartition(3).write.parquet(f"{scratch}/item_messages.parquet")
+    return scratch, messages
+
+
+def test_a_topic_in_several_files_lands_whole(spark, scratch):
+    folder, messages = _in_several_files(spark, scratch)
+    expected = decode_order_items(messages)
+    assert _same(S.run_ingest_order_stream(spark, folder), expected)
+    assert _same(decoded_messages(spark, folder), expected)

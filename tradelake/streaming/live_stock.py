@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from tradelake.operators.incremental import MESSAGE_ORDER
 from tradelake.plans.lake import Lake
+from tradelake.plans.table_jobs import topic_of
 from tradelake.session import run_folder
 from tradelake.sinks.topic import KafkaTopic, TopicFolder
 from tradelake.sources.files import read_table
@@ -125,5 +126,5 @@ FROM known k LEFT JOIN sold s ON s.product_id = k.product_id
 def run_live_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake(run_folder(spark, "live_stock"))
     products = read_table(spark, tables_dir, "products")
-    run_until_done(live_stock(spark, TopicFolder(tables_dir, glob="item_messages.parquet"), products, lake.gold("live_stock"), lake.checkpoint("live_stock"), {"availableNow": True}))
+    run_until_done(live_stock(spark, topic_of(tables_dir), products, lake.gold("live_stock"), lake.checkpoint("live_stock"), {"availableNow": True}))
     return current_stock(spark, lake.gold("live_stock"))
