@@ -126,3 +126,9 @@ def test_a_topic_in_several_files_lands_whole(spark, scratch):
     expected = decode_order_items(messages)
     assert _same(S.run_ingest_order_stream(spark, folder), expected)
     assert _same(decoded_messages(spark, folder), expected)
+
+
+def test_bad_messages_in_several_files_are_set_aside(spark, scratch):
+    folder, messages = _in_several_files(spark, scratch)
+    got = S.run_quarantine_bad_messages(spark, folder)
+    assert _same(got, bad_messages(messages)) and got.count() > 0
