@@ -132,3 +132,10 @@ def test_bad_messages_in_several_files_are_set_aside(spark, scratch):
     folder, messages = _in_several_files(spark, scratch)
     got = S.run_quarantine_bad_messages(spark, folder)
     assert _same(got, bad_messages(messages)) and got.count() > 0
+
+
+def test_live_daily_sales_count_messages_in_several_files(spark, scratch):
+    folder, messages = _in_several_files(spark, scratch)
+    latest = latest_message_rows(decode_order_items(messages, keep=("timestamp", "partition", "offset")))
+    got = S.run_streaming_daily_sales(spark, folder)
+    assert _same(got, daily_sales(latest.drop("timestamp", "partition", "offset"))) and got.count() > 0
