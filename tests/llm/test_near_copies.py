@@ -1,11 +1,12 @@
 import itertools
 import random
 import re
+import sys
 
 from corpus_rows import no_documents, odd_documents, stored_documents
 from tradelake.llm.near_copies import candidate_links, keep_one_copy, near_copy_classes, set_links
 from tradelake.llm.components import connected_components
-from tradelake.llm.overlap_search import InvertedLists
+from tradelake.llm.overlap_search import LONG_LIST, InvertedLists
 
 
 def shingles(text, width=5):
@@ -86,6 +87,35 @@ def test_overlap_search_finds_every_similar_set():
         assert lists.similar(query, 50).tolist() == expected
 
 
+def test_overlap_search_looks_sets_up_in_very_long_lists():
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    common = np.arange(12)
+    sets = [np.append(np.delete(common, rng.integers(0, 12, 2)), rng.choice(np.arange(20, 60), 4, False)).astype(np.uint64) for _ in range(4_000)]
+    sets = [np.unique(s) for s in sets]
+    lists = InvertedLists(sets)
+    assert np.diff(lists.bounds).max() > LONG_LIST
+    for query in sets[:10]:
+        expected = [i for i, s in enumerate(sets) if 4 * len(set(s.tolist()) & set(query.tolist())) >= 3 * len(set(s.tolist()) | set(query.tolist()))]
+        assert lists.similar(query, 75).tolist() == expected
+
+
+def test_overlap_search_takes_no_python_step_for_each_similar_set():
+    import numpy as np
+
+    def steps(copies):
+        sets = [np.append(np.arange(200), 1_000 + i).astype(np.uint64) for i in range(copies)]
+        lists, events = InvertedLists(sets), []
+        sys.setprofile(lambda frame, event, arg: events.append(event))
+        found = lists.similar(sets[0], 75)
+        sys.setprofile(None)
+        assert len(found) == copies
+        return len(events)
+
+    assert steps(800) < 2 * steps(20)
+
+
 def test_one_copy_stays(spark):
     docs = odd_documents(spark)
     kept = keep_one_copy(docs)
