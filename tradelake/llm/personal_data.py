@@ -13,11 +13,9 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,11 +31,12 @@ MIN_SCORE = 0.7
 SPECIFIC = 0.5
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-# Possessive repeats and the look-behind give the plain patterns' matches in linear time.
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+# Possessive repeats and the look-behind give the plain patterns' matches in linear time.  Patterns start with a digit, which
+# the regex engine finds much faster than a look-behind.
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?+[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IDENTIFIER = re.compile(r"(?<!\S)\S*[0-9]\S*")
+_FROM_DIGIT = re.compile(r"[0-9]\S*")
 _AROUND = " \t\r\n.,;:!?\"'()[]{}<>"
 _ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 _KEY = re.compile(r"(?=[0-9a-f]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,}", re.IGNORECASE)
@@ -46,6 +45,13 @@ _CONTEXT = 100
 _CONTEXT_WORDS = 3
 # Bits that tell which words may be a pattern's while the texts are read.
 _FILTER_BITS = 2**22
+# Words are hashed in blocks of about so many bytes.
+_BLOCK = 2**18
+# Stands between two texts as a word that no UTF-8 text holds, so that no sequence of words reaches from one into the other.
+_BETWEEN = b"\n\xff\n"
+_IN_WORD = np.array([b >= 128 or 97 <= b <= 122 for b in range(256)])
+_BASE = 0x5851F42D4C957F2D
+_INVERSE = pow(_BASE, -1, 2**64)
 # Copies of one text are dealt over so many join keys.
 _SALTS = 32
 
@@ -101,10 +107,14 @@ def unknown_identifiers(text: str, known: list[tuple[str, int, int]]) -> list[tu
     """Words of at least 8 characters, 3 of them digits, that no known span touches."""
     taken = sorted((a, b) for _, a, b in known)
     found, i = [], 0
-    for m in _IDENTIFIER.finditer(text):
-        word = m[0].strip(_AROUND)
+    for m in _FROM_DIGIT.finditer(text):
+        begin = m.start()
+        while begin and not text[begin - 1].isspace():
+            begin -= 1
+        whole = text[begin : m.end()]
+        word = whole.strip(_AROUND)
         if len(word) >= 8 and len(_digits(word)) >= 3:
-            start = m.start() + m[0].index(word)
+            start = begin + whole.index(word)
             end = start + len(word)
             while i < len(taken) and taken[i][1] <= start:
                 i += 1
@@ -145,14 +155,23 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
-@lru_cache(maxsize=2**16)
-def _word_hash(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word.lower().encode())
+def _lower_words(text: str) -> bytes:
+    """The text's words in lower case, with ASCII characters that are not lower-case letters between them."""
+    return (text if text.isascii() else "\n".join(_WORD.findall(text))).lower().encode()
 
 
-def _sequence_hashes(words: list[str], n: int) -> np.ndarray:
-    """A hash for every ``n`` consecutive words."""
-    h = np.fromiter(map(_word_hash, words), np.uint64, len(words))
+def _word_hashes(words: bytes) -> np.ndarray:
+    """A hash for each of the words that :func:`_lower_words` gives: its bytes as the coefficients of a polynomial."""
+    data = np.frombuffer(words, np.uint8)
+    edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    up, down = (np.multiply.accumulate(np.append(np.uint64(1), np.full(len(data), x, np.uint64))) for x in (_BASE, _INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(data * up[:-1]))
+    return (sums[ends] - sums[starts]) * down[starts]
+
+
+def _sequence_hashes(h: np.ndarray, n: int) -> np.ndarray:
+    """A hash for every ``n`` consecutive words, from the words' hashes."""
     total = np.full(max(0, len(h) - n + 1), n, np.uint64)
     for i in range(n):
         total = (total ^ h[i : i + len(total)]) * np.uint64(0x9E3779B97F4A7C15)
@@ -162,19 +181,30 @@ def _sequence_hashes(words: list[str], n: int) -> np.ndarray:
 
 def _pattern_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [p.split()[1:] for p in batch.column("pattern").to_pylist()]
-        hashes = [int(_sequence_hashes(w, len(w))[0]) for w in words]
+        hashes = [int(_sequence_hashes(_word_hashes(p[2:].encode()), p.count(" "))[0]) for p in batch.column("pattern").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("pattern"), pa.array(hashes, pa.int64())], names=["pattern", "words"])
 
 
+def _blocks(texts: pa.Array) -> Iterator[bytes]:
+    """The words of all texts, in blocks of whole texts with at least ``_BLOCK`` bytes."""
+    block, size = [], 0
+    for value in texts:
+        block.append(_lower_words(value.as_py() or ""))
+        size += len(block[-1])
+        if size >= _BLOCK:
+            yield _BETWEEN.join(block)
+            block, size = [], 0
+    yield _BETWEEN.join(block)
+
+
 def _occurring(wanted):
     """How often the ``wanted`` words occur in each batch of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits = [np.zeros(0, np.int64)]
-            for value in batch.column("text"):
-                words = _WORD.findall(value.as_py() or "")
+            hits = []
+            for block in _blocks(batch.column("text")):
+                words = _word_hashes(block)
                 for n in range(1, _CONTEXT_WORDS + 1):
                     hashes = _sequence_hashes(words, n)
                     hits.append(hashes[wanted.value[hashes & (_FILTER_BITS - 1)]])
