@@ -148,3 +148,15 @@ def test_live_daily_sales_count_messages_in_several_files(spark, scratch):
     latest = latest_message_rows(decode_order_items(messages, keep=("timestamp", "partition", "offset")))
     got = S.run_streaming_daily_sales(spark, folder)
     assert _same(got, daily_sales(latest.drop("timestamp", "partition", "offset"))) and got.count() > 0
+
+
+def test_live_daily_sales_keep_up_over_several_runs(spark, scratch):
+    messages = spark.read.parquet(f"{tables('odd')}/item_messages.parquet")
+    topic, target = TopicFolder(f"{scratch}/topic"), f"{scratch}/sales"
+    # Later deliveries hold older versions of items already counted, and the last one repeats the one before.
+    for part in ("offset % 3 = 2", "offset % 3 = 0", "offset % 3 = 1", "offset % 3 = 1"):
+        messages.filter(part).write.mode("append").parquet(topic.path)
+        run_until_done(S.streaming_daily_sales(spark, topic, target, f"{scratch}/checkpoint", S.BOUNDED))
+    decoded = decode_order_items(messages, keep=("timestamp", "partition", "offset"))
+    latest = latest_message_rows(decoded).drop("timestamp", "partition", "offset")
+    assert _same(spark.read.parquet(target), daily_sales(latest))
