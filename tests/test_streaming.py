@@ -151,7 +151,7 @@ def test_live_daily_sales_count_messages_in_several_files(spark, scratch):
 
 
 def test_live_daily_sales_keep_up_over_several_runs(spark, scratch):
-    messages = spark.read.parquet(f"{tables('odd')}/item_messages.parquet")
+    _, messages = _in_several_files(spark, scratch)
     topic, target = TopicFolder(f"{scratch}/topic"), f"{scratch}/sales"
     # Later deliveries hold older versions of items already counted, and the last one repeats the one before.
     for part in ("offset % 3 = 2", "offset % 3 = 0", "offset % 3 = 1", "offset % 3 = 1"):
